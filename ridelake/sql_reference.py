@@ -13,9 +13,8 @@ def sqlfold(x: str) -> str:
 
 
 def spanishfold(x: str) -> str:
-    r"""Strip Python white space (\s plus U+001C..U+001F), lower-case, map áéíóúüñ."""
-    stripped = rf"regexp_replace({x}, '^[\s\x{{1c}}-\x{{1f}}\x{{85}}\p{{Z}}]+|[\s\x{{1c}}-\x{{1f}}\x{{85}}\p{{Z}}]+$', '', 'g')"
-    return f"translate(lower({stripped}), 'áéíóúüñ', 'aeiouun')"
+    """Strip Python white space, lower-case, map áéíóúüñ."""
+    return f"translate(lower({pystrip(x)}), 'áéíóúüñ', 'aeiouun')"
 
 
 def parse_day(x: str) -> str:
@@ -82,3 +81,16 @@ current_usage AS (
 
 def with_ctes(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
+
+
+def ufold(x: str) -> str:
+    """The Unicode fold.  DuckDB's strip_accents removes the marks of decomposed
+    letters like NFKD does; it leaves compatibility characters (º, ², ﬁ) alone,
+    which the unit tests cover on the Spark side instead."""
+    space = r"[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]"
+    return f"lower(strip_accents(regexp_replace({x}, '^{space}+|{space}+$', '', 'g')))"
+
+
+def pystrip(x: str) -> str:
+    space = r"[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]"
+    return f"regexp_replace({x}, '^{space}+|{space}+$', '', 'g')"
