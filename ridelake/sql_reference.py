@@ -88,7 +88,13 @@ def ufold(x: str) -> str:
     letters like NFKD does; it leaves compatibility characters (º, ², ﬁ) alone,
     which the unit tests cover on the Spark side instead."""
     space = r"[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]"
-    return f"lower(strip_accents(regexp_replace({x}, '^{space}+|{space}+$', '', 'g')))"
+    return f"lower({nfkd_strip(f"regexp_replace({x}, '^{space}+|{space}+$', '', 'g')")})"
+
+
+def nfkd_strip(x: str) -> str:
+    """NFKD then drop marks, for the characters these tables hold: accents via
+    strip_accents, and the no-break space, whose compatibility form is a space."""
+    return f"strip_accents(replace({x}, chr(160), ' '))"
 
 
 def pystrip(x: str) -> str:
