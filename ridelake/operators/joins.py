@@ -39,8 +39,15 @@ def weather_all_rows(weather: DataFrame, fold: str = "sql") -> DataFrame:
     )
 
 
-def weather_join(usage: DataFrame, weather: DataFrame, fold: str = "sql", dedupe: bool = True,
-                 how: str = "left") -> DataFrame:
+def prepare_weather(weather: DataFrame, fold: str = "sql", dedupe: bool = True) -> DataFrame:
+    """The weather dimension keyed for :func:`weather_join`, size-checked for
+    broadcast; build it once when joining several usage batches."""
+    w = weather_by_key(weather, fold) if dedupe else weather_all_rows(weather, fold)
+    return bounded_broadcast(w)
+
+
+def weather_join(usage: DataFrame, weather: DataFrame | None = None, fold: str = "sql", dedupe: bool = True,
+                 how: str = "left", prepared: DataFrame | None = None) -> DataFrame:
     """Add the four measures of the usage row's place and day.
 
     With ``dedupe`` (default) each usage row appears once; ``dedupe=False`` is
@@ -49,8 +56,7 @@ def weather_join(usage: DataFrame, weather: DataFrame, fold: str = "sql", dedupe
     after a size check, so the fact table is never shuffled.  Null days or
     names match nothing.
     """
-    w = weather_by_key(weather, fold) if dedupe else weather_all_rows(weather, fold)
-    w = bounded_broadcast(w)
+    w = prepared if prepared is not None else prepare_weather(weather, fold, dedupe)
     u = _keyed(usage, fold)
     cond = (u["fecha"] == w["__wfecha"]) & (u["__pk"] == w["__wpk"]) & (u["__mk"] == w["__wmk"])
     out = u.join(w, cond, how)
@@ -78,10 +84,12 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def enrich(usage: DataFrame, weather: DataFrame, holidays: DataFrame, fold: str = "sql") -> DataFrame:
+def enrich(usage: DataFrame, weather: DataFrame | None, holidays: DataFrame, fold: str = "sql",
+           prepared: DataFrame | None = None) -> DataFrame:
     """Clean usage + decoded weather + holiday calendar -> the 14-column
     enriched table, one row per usage row (per holiday on multi-holiday days)."""
-    return holiday_join(weather_join(usage, weather, fold=fold), holidays).select(*ENRICHED_COLUMNS)
+    joined = weather_join(usage, weather, fold=fold, prepared=prepared)
+    return holiday_join(joined, holidays).select(*ENRICHED_COLUMNS)
 
 
 def weather_match_count(usage: DataFrame, weather: DataFrame, fold: str = "sql") -> DataFrame:
