@@ -87,10 +87,22 @@ class ReleaseMerger:
         return df.where(cond)
 
     def merge_batch(self, raw: DataFrame, files: list[str]) -> list:
+        """Merge the releases ``files`` of ``raw``; returns the touched days."""
         batch_id = hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:16]
+        touched = self.merge_rows(raw.where(F.col("source_file").isin(files)), batch_id)
+        self._record(files, batch_id)
+        return touched
+
+    def merge_rows(self, rows: DataFrame, batch_id: str) -> list:
+        """Merge raw usage ``rows`` (one batch) into the current table and
+        refresh the enriched table's touched days; returns those days.
+
+        Safe to repeat with the same ``batch_id`` after a stop.
+        """
         stage = f"{self.staging}/batch-{batch_id}"
-        rows = raw.where(F.col("source_file").isin(files))
         touched = [r.fecha for r in rows.select(parse_day("dia_transporte").alias("fecha")).distinct().collect()]
+        if not touched:
+            return []
         if not _complete(self.spark, stage):
             new = rows.select(*USAGE_KEY, *PAYLOAD)
             old = self._read_days(self.current, touched)
@@ -102,17 +114,18 @@ class ReleaseMerger:
         (_by_day(staged.select(*CURRENT_COLUMNS)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("fecha").parquet(self.current))
         if self.weather_dim is not None:
-            cur = self.spark.read.parquet(stage)
-            usage = cur.select("fecha", F.col("nombre_empresa").alias("empresa"), "linea", "tipo_transporte",
-                               "provincia", "municipio", "cantidad")
+            usage = staged.select("fecha", F.col("nombre_empresa").alias("empresa"), "linea", "tipo_transporte",
+                                  "provincia", "municipio", "cantidad")
             out = enrich(usage, None, self.holidays, prepared=self.weather_dim)
             (_by_day(out).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("fecha").parquet(self.enriched))
+        return touched
+
+    def _record(self, files: list[str], batch_id: str) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         ledger = self.spark.createDataFrame([(f, batch_id, now) for f in files],
                                             "source_file string, batch string, merged_at timestamp_ntz")
         ledger.coalesce(1).write.mode("append").parquet(self.ledger)
-        return touched
 
     def run(self, raw: DataFrame, releases_per_batch: int | None = None, max_batches: int | None = None,
             target_batches: int = 4) -> int:
