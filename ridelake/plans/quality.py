@@ -156,10 +156,12 @@ SELECT *, count(*)::BIGINT AS copies FROM usage_raw GROUP BY ALL HAVING count(*)
 PRELIMINARY_REVISIONS_SQL = """
 WITH g AS (
   SELECT dia_transporte, nombre_empresa, linea, tipo_transporte, provincia, municipio,
-         arg_max(cantidad, (published_at, cantidad)) FILTER (WHERE dato_preliminar = 'SI') AS preliminary,
+         arg_max({'c': cantidad}, (published_at, coalesce(cantidad, -9223372036854775808)))
+           FILTER (WHERE dato_preliminar = 'SI').c AS preliminary,
          max(published_at) FILTER (WHERE dato_preliminar = 'SI') AS si_at,
          min(published_at) FILTER (WHERE dato_preliminar = 'SI') AS first_si,
-         arg_max(cantidad, (published_at, cantidad)) FILTER (WHERE dato_preliminar = 'NO') AS final,
+         arg_max({'c': cantidad}, (published_at, coalesce(cantidad, -9223372036854775808)))
+           FILTER (WHERE dato_preliminar = 'NO').c AS final,
          max(published_at) FILTER (WHERE dato_preliminar = 'NO') AS no_at,
          count(*) FILTER (WHERE dato_preliminar = 'SI') AS n_si, count(*) FILTER (WHERE dato_preliminar = 'NO') AS n_no
   FROM usage_raw GROUP BY 1, 2, 3, 4, 5, 6
