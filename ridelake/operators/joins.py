@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ridelake.operators.clean import holiday_calendar
@@ -15,17 +15,22 @@ def _keyed(df: DataFrame, fold: str, names: DataFrame | None = None) -> DataFram
     return with_folds(df, {"__pk": "provincia", "__mk": "municipio"}, fold=fold, names=names)
 
 
-def weather_by_key(weather: DataFrame, fold: str = "sql") -> DataFrame:
+def weather_by_key(weather: DataFrame, fold: str = "sql", with_rows: bool = False) -> DataFrame:
     """One weather row per (fecha, folded provincia, folded municipio): when
     several spellings or requests fold alike, the smallest (provincia,
-    municipio, request_id) wins, so usage trips are never double-counted."""
+    municipio, request_id) wins, so usage trips are never double-counted.
+
+    ``with_rows`` adds ``__wrows``, the number of weather rows behind the key,
+    from which the literal join's match count follows without a second join.
+    """
     keyed = _keyed(weather, fold).where(
         F.col("fecha").isNotNull() & F.col("__pk").isNotNull() & F.col("__mk").isNotNull()
     )
     best = F.min(F.struct("provincia", "municipio", "request_id", *MEASURES)).alias("w")
-    return keyed.groupBy("fecha", "__pk", "__mk").agg(best).select(
+    rows = [F.count(F.lit(1)).alias("__wrows")] if with_rows else []
+    return keyed.groupBy("fecha", "__pk", "__mk").agg(best, *rows).select(
         F.col("fecha").alias("__wfecha"), F.col("__pk").alias("__wpk"), F.col("__mk").alias("__wmk"),
-        *[F.col(f"w.{m}").alias(m) for m in MEASURES],
+        *[F.col(f"w.{m}").alias(m) for m in MEASURES], *[F.col("__wrows")] * with_rows,
     )
 
 
@@ -92,6 +97,22 @@ def enrich(usage: DataFrame, weather: DataFrame | None, holidays: DataFrame, fol
     return holiday_join(joined, holidays).select(*ENRICHED_COLUMNS)
 
 
+def enrich_counting_matches(usage: DataFrame, weather: DataFrame, holidays: DataFrame,
+                            fold: str = "sql") -> tuple[DataFrame, Observation]:
+    """:func:`enrich`, also counting the rows of the inner join of usage and all
+    weather rows (:func:`weather_match_count`) in the same pass.
+
+    The count is an observed metric of the weather join, read from the
+    returned :class:`Observation` once an action (the write) has run, so the
+    fact table is scanned once for both.
+    """
+    w = bounded_broadcast(weather_by_key(weather, fold, with_rows=True))
+    joined = weather_join(usage, fold=fold, prepared=w)
+    matches = Observation("weather_matches")
+    joined = joined.observe(matches, F.coalesce(F.sum("__wrows"), F.lit(0)).cast("bigint").alias("matches"))
+    return holiday_join(joined.drop("__wrows"), holidays).select(*ENRICHED_COLUMNS), matches
+
+
 def weather_match_count(usage: DataFrame, weather: DataFrame, fold: str = "sql") -> DataFrame:
     """Rows of the inner join of usage and (all) weather rows on day and folded
     names: the check that the enrichment matched.  Null measures still count."""

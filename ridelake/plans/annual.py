@@ -4,7 +4,8 @@ Raw ridership, landed weather responses and the holiday calendar become one
 enriched row per usage row.  Phase one derives the small dimensions (clean
 holidays, geocoded places, decoded weather) and writes them; phase two scans
 usage once, probes the two broadcast dimensions and writes the enriched table
-with no shuffle of the fact table.
+with no shuffle of the fact table, counting the weather matches in the same
+pass.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from ridelake.config import work_dir
 from ridelake.operators.clean import holidays_extract, usage_extract
 from ridelake.operators.diagnostics import sample_keys
 from ridelake.operators.geocode import geocode_places
-from ridelake.operators.joins import enrich, weather_match_count
+from ridelake.operators.joins import enrich_counting_matches
 from ridelake.operators.weather import decode_weather, failed_requests
 from ridelake import sql_reference as sql
 from ridelake.sources.tables import Inputs
@@ -56,9 +57,10 @@ def run_annual(spark: SparkSession, root: str, out_root: str, run_date: str | No
     usage = spark.read.parquet(paths["usage"])
     weather = spark.read.parquet(paths["weather"])
     holidays = src.holidays
-    enrich(usage, weather, holidays, fold=fold).write.mode("overwrite").parquet(paths["enriched"])
+    enriched, observed = enrich_counting_matches(usage, weather, holidays, fold=fold)
+    enriched.write.mode("overwrite").parquet(paths["enriched"])
 
-    matches = weather_match_count(usage, weather, fold=fold).first()["matches"]
+    matches = observed.get["matches"]
     print(f"usage rows matched to weather: {matches}")
     samples = sample_keys(src.usage_raw, src.weather_responses)
     for side in ("weather", "usage"):

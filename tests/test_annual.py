@@ -1,5 +1,7 @@
-from ridelake.plans.annual import ENRICHED_ROWS_SQL, annual_enrichment
-from tests.oracle import assert_matches_sql
+from ridelake.config import work_dir
+from ridelake.plans.annual import ENRICHED_ROWS_SQL, annual_enrichment, run_annual
+from ridelake.plans.basics import WEATHER_MATCH_COUNT_SQL
+from tests.oracle import assert_matches_sql, duck
 
 
 def test_annual_enrichment_matches_reference_sql(spark, sf001):
@@ -7,6 +9,12 @@ def test_annual_enrichment_matches_reference_sql(spark, sf001):
     assert_matches_sql(out, ENRICHED_ROWS_SQL, sf001)
 
 
+def test_match_count_observed_during_the_write(spark, sf001):
+    run = run_annual(spark, sf001, work_dir(spark, "annual-test"))
+    expected = duck(sf001).execute(WEATHER_MATCH_COUNT_SQL).fetchone()[0]
+    assert run.matches == expected
+
+
 def test_sql_enrichment_matches_reference_sql(spark, sf001):
     from ridelake.plans.sql_enrichment import enrichment_sql
 
