@@ -37,3 +37,37 @@ def test_sensitivity_recovers_known_effects(spark):
     r = M.weather_sensitivity(days).collect()[0]
     assert abs(r.rain_effect + 0.2) < 0.03 and abs(r.heat_effect + 0.1) < 0.03
     assert abs(r.wind_effect_per_10kmh) < 0.02
+
+
+def test_sensitivity_query_equals_direct_least_squares(spark, sf001):
+    # The grouped normal-equation fit must equal an ordinary least-squares fit
+    # of each group's own rows.
+    import math
+
+    import numpy as np
+
+    out = {(r.tipo_transporte, r.region): r for r in P.weather_sensitivity_model(spark, sf001).collect()}
+    assert out
+    base = M.with_baseline(P._days(spark, sf001), dt.date.max)
+    rows = base.where((F.col("y") > 0) & (F.col("baseline") > 0) & F.col("precip").isNotNull()
+                      & F.col("tmax").isNotNull() & F.col("viento").isNotNull()).select(
+        "tipo_transporte", "region", "y", "baseline", "precip", "tmax", "viento", "holiday").collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.tipo_transporte, r.region), []).append(r)
+    checked = compared = 0
+    for key, rs in groups.items():
+        if len(rs) < 30:
+            assert key not in out
+            continue
+        x = np.array([[1.0, float(r.precip >= 1.0), float(r.tmax >= 30.0), r.viento / 10.0, r.holiday] for r in rs])
+        t = np.array([math.log(r.y / r.baseline) for r in rs])
+        beta = np.linalg.lstsq(x, t, rcond=None)[0]
+        got = out[key]
+        assert got.days == len(rs)
+        for term, i in (("rain_effect", 1), ("heat_effect", 2), ("wind_effect_per_10kmh", 3), ("holiday_effect", 4)):
+            if np.linalg.matrix_rank(x) == x.shape[1]:
+                assert abs(getattr(got, term) - math.expm1(beta[i])) < 1e-6, (key, term)
+                compared += 1
+        checked += 1
+    assert checked == len(out) and compared > 0
