@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,12 @@ def distinct_places(usage: DataFrame) -> DataFrame:
 
 
 def _fold_both(places: DataFrame, gaz: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Unicode-fold place and gazetteer names through one broadcast map."""
+    """Unicode-fold place and gazetteer names through one broadcast map.
+
+    The places feed both the name map and the join, so they are kept after the
+    first evaluation: usage is scanned once for its distinct places.
+    """
+    places = places.persist(StorageLevel.MEMORY_AND_DISK)
     names = reduce(DataFrame.unionAll, [
         places.select("provincia"), places.select("municipio"),
         gaz.select("provincia_nombre"), gaz.select("nombre"),
