@@ -23,7 +23,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ridelake-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ridelake-ckpt-"))
     from ridelake.config import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(session)
