@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from ridelake.config import ensure_checkpoint_dir, work_dir
 from ridelake.llm.embedding_dedup import near_duplicate_vectors
 from ridelake.llm.encoding import tokenizer_file
+from ridelake.llm.language import identify_languages, learn_languages
 from ridelake.llm.packing import cut_documents, pack_pieces
+from ridelake.llm.quality_rules import judge
 from ridelake.llm.simhash import near_duplicate_groups
 from ridelake.llm.token_files import read_token_files, with_ids_crc32, write_token_files
+from ridelake.llm.tree_bpe import decode_ids, encode_texts
 
 BYTE_BPE = "byte_bpe_50k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -47,3 +51,22 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
     """Link embeddings with a cosine of 0.95 or more and keep one of each group."""
     return near_duplicate_vectors(_table(spark, root, "embeddings"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Measure every document and judge it by the quality rules."""
+    return judge(_table(spark, root, "documents"))
+
+
+def tree_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document with the multilingual ranks and decode it again."""
+    ranks = tokenizer_file(MULTILINGUAL_RANKS)
+    return decode_ids(encode_texts(_table(spark, root, "documents"), ranks), ranks)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict every document's language with a network that never saw the held-out quarter."""
+    docs = _table(spark, root, "documents").select(
+        "doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out"))
+    net = learn_languages(docs.where("not held_out"))
+    return identify_languages(docs.drop("lang"), net).select("doc_id", "held_out", "lang_pred", "score")
