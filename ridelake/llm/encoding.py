@@ -105,3 +105,38 @@ def text_encoder(path: str) -> Callable[[str], np.ndarray]:
 
     words_of = WordCache(encode_words)
     return lambda text: np.frombuffer(b"".join(words_of(text or "")), "<u4")
+
+
+@lru_cache(maxsize=2)
+def token_starts(path: str) -> Callable[[str], np.ndarray]:
+    """A function from a whole text to the place, in code points, where each token begins.
+
+    A token that continues a character begun by the one before it starts at that character.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, trim_offsets=False)
+
+    def starts(words: list[str]) -> list[bytes]:
+        # All but the first begin at a space, so their encodings do not depend on each other.
+        encoded = tokenizer.encode("".join(words), add_special_tokens=False)
+        tokens = np.array([start for start, _ in encoded.offsets], np.int64)
+        lengths = np.array([len(w) for w in words], np.int64)
+        ends = np.cumsum(lengths)
+        cuts = np.searchsorted(tokens, ends)
+        return [np.append(n, tokens[a:b] - (end - n)).astype("<i8").tobytes()
+                for n, end, a, b in zip(lengths, ends, [0, *cuts[:-1]], cuts, strict=True)]
+
+    words_of = WordCache(starts)
+
+    def of(text: str) -> np.ndarray:
+        words = [np.frombuffer(w, "<i8") for w in words_of(text)]
+        lengths = np.array([w[0] for w in words])
+        before = np.cumsum(lengths) - lengths
+        return np.concatenate([w[1:] + b for w, b in zip(words, before, strict=True)])
+
+    return of

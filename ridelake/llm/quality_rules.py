@@ -96,15 +96,24 @@ def passes(rules: tuple[Rule, ...] = RULES) -> Column:
     return verdict
 
 
+def base_failed() -> Column:
+    """Fewer than 50 words, or over half of the words in repeated three-word windows."""
+    return ((F.col("n_words") < MIN_WORDS)
+            | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
+
+
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``doc_id``, the counts, ``base_failed`` and ``kept`` for every row.
 
-    A document fails the base rule with fewer than 50 words or with over half of its
-    words in repeated three-word windows; ``kept`` also asks for every rule.  Null and
-    empty texts have no words and fail.  Other columns are ignored.
+    ``kept`` asks for the base rule and every rule of the table.  Null and empty texts
+    have no words and fail.  Other columns are ignored.
     """
-    base_failed = ((F.col("n_words") < MIN_WORDS)
-                   | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     return measure(docs.select("doc_id", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_failed.alias("base_failed"), (~base_failed & passes(rules)).alias("kept"))
+        base_failed().alias("base_failed"), (~base_failed() & passes(rules)).alias("kept"))
+
+
+def keep_passing(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` passes, with all their columns and no others."""
+    whole = docs.select(F.struct("*").alias("row"), "text")
+    return measure(whole).where(~base_failed() & passes(rules)).select("row.*")

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.config import ensure_checkpoint_dir, work_dir
+from ridelake.llm.credentials import find_secrets, learn_formats
 from ridelake.llm.embedding_dedup import near_duplicate_vectors
 from ridelake.llm.encoding import tokenizer_file
 from ridelake.llm.language import identify_languages, learn_languages
 from ridelake.llm.packing import cut_documents, pack_pieces
 from ridelake.llm.quality_rules import judge
 from ridelake.llm.simhash import near_duplicate_groups
+from ridelake.llm.token_counts import count_section_tokens
 from ridelake.llm.token_files import read_token_files, with_ids_crc32, write_token_files
 from ridelake.llm.tree_bpe import decode_ids, encode_texts
 
@@ -70,3 +72,14 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out"))
     net = learn_languages(docs.where("not held_out"))
     return identify_languages(docs.drop("lang"), net).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def section_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Count the tokens of every line of every document, each document encoded once."""
+    return count_section_tokens(_table(spark, root, "documents"), tokenizer_file(BYTE_BPE))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Find the secrets in every document, formats learned from the same corpus."""
+    docs = _table(spark, root, "documents")
+    return find_secrets(docs, learn_formats(docs))

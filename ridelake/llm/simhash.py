@@ -121,3 +121,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     smallest = labelled.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     components = labelled.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with the smallest ``doc_id`` of their group, all columns kept.
+
+    Rows that repeat a ``doc_id`` count as one document, of which one row stays; rows
+    without a ``doc_id`` go.
+    """
+    firsts = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
