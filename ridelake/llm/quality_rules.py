@@ -114,6 +114,13 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 def keep_passing(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The rows of ``docs`` whose ``text`` passes, with all their columns and no others."""
+    """The rows of ``docs`` whose ``text`` passes, with all their columns and no others.
+
+    The numbers of rows judged and kept are observed as metrics under ``quality_rules``.
+    Observing also keeps the filter above the measures: pushed below them it would
+    repeat each measure for every rule that refers to it.
+    """
     whole = docs.select(F.struct("*").alias("row"), "text")
-    return measure(whole).where(~base_failed() & passes(rules)).select("row.*")
+    judged = measure(whole).select("row", (~base_failed() & passes(rules)).alias("kept"))
+    return (judged.observe("quality_rules", F.count("*").alias("judged"), F.count_if("kept").alias("kept"))
+            .where("kept").select("row.*"))
