@@ -6,9 +6,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# A dimension is broadcast only when a count proves it is at most this many
-# rows; larger ones fall back to a shuffle join (AQE then handles skew).
+# A dimension is broadcast only when it is proven to hold at most this many rows
+# and bytes; larger ones fall back to a shuffle join (AQE then handles skew).
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 512 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -28,7 +28,7 @@ SQL_PLAIN = "aeiouunn"
 # separators U+001C..U+001F; Java's (?U)\s covers the former.
 _PY_OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 # Outer space separators (category Zs) only: tabs and newlines stay.
-_ZS_OUTER_SPACE = r"^\p{Zs}+|\p{Zs}+$"
+_ZS_OUTER_SPACE = r"^\p{Zs}+|\p{Zs}+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -82,15 +82,5 @@ def fold_unicode_udf():
     return _decomposing_udf(strip=True, lower=True)
 
 
-def python_fold_unicode(x: str | None) -> str | None:
-    """The Unicode fold on one Python string (for small driver-side checks)."""
-    import unicodedata
-
-    if x is None:
-        return None
-    x = x.strip()
-    return "".join(ch for ch in unicodedata.normalize("NFKD", x) if not unicodedata.combining(ch)).lower()
-
-
 JVM_FOLDS = {"spanish": fold_spanish, "sql": fold_sql}
 FOLD_NAMES = ("unicode", "spanish", "sql")

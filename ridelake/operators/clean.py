@@ -18,7 +18,6 @@ USAGE_RENAMES = {
     "municipio": "municipio",
     "cantidad": "cantidad",
 }
-USAGE_DROPPED = ["amba", "jurisdiccion", "dato_preliminar", "source_file", "published_at"]
 USAGE_COLUMNS = ["fecha", "empresa", "linea", "tipo_transporte", "provincia", "municipio", "cantidad"]
 
 
@@ -58,7 +57,7 @@ def _revision_order(payload: list[str]) -> F.Column:
     # fully determined even when those three agree.
     return F.struct(
         F.col("published_at").alias("__published_at"),
-        (F.col("dato_preliminar") == "NO").alias("__is_final"),
+        F.coalesce(F.col("dato_preliminar") == "NO", F.lit(False)).alias("__is_final"),
         F.col("cantidad").alias("__cantidad"),
         *[F.col(c).alias(c) for c in payload],
     )

@@ -22,10 +22,7 @@ from ridelake.operators.names import with_folds
 def line_day_features(cur: DataFrame, weather: DataFrame, holidays: DataFrame,
                       names: DataFrame | None = None) -> DataFrame:
     """One row per (linea, fecha) with y = summed trips (null sums dropped),
-    the trips-weighted place weather, transport type, region and holiday flag.
-
-    Usage is cut to place-days before the weather join, so the join and the
-    line aggregation run on a few rows per line and day.
+    the mean weather of its places, transport type, region and holiday flag.
     """
     cw = weather_join(cur.select("linea", "tipo_transporte", "provincia", "municipio", "fecha", "cantidad"), weather)
     cw = with_folds(cw, {"region": "provincia"}, names=names)
@@ -119,7 +116,7 @@ def weather_sensitivity(days: DataFrame, min_days: int = 30) -> DataFrame:
     Each group contributes its normal-equation sums (X'X, X'y) from one
     grouped aggregation; only those small matrices, one per group, reach the
     driver, where each system is solved.  Effects are reported as percentage
-    changes in trips.
+    changes in trips; a group of fewer than ``min_days`` days has null effects.
     """
     base = with_baseline(days, dt.date.max).where((F.col("y") > 0) & (F.col("baseline") > 0))
     x = {
@@ -138,9 +135,12 @@ def weather_sensitivity(days: DataFrame, min_days: int = 30) -> DataFrame:
         aggs.append(F.sum(F.col(a) * F.col("t")).alias(f"xt_{a}"))
         for b in names[i:]:
             aggs.append(F.sum(F.col(a) * F.col(b)).alias(f"xx_{a}_{b}"))
-    stats = rows.groupBy("tipo_transporte", "region").agg(*aggs).where(F.col("n") >= min_days).collect()
+    stats = rows.groupBy("tipo_transporte", "region").agg(*aggs).collect()
     out = []
     for r in stats:
+        if r["n"] < min_days:
+            out.append((r["tipo_transporte"], r["region"], int(r["n"]), *[None] * (len(SENSITIVITY_TERMS) + 1)))
+            continue
         k = len(names)
         xtx = np.zeros((k, k))
         xty = np.zeros(k)

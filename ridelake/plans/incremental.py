@@ -1,25 +1,24 @@
 """Incremental maintenance: merge usage releases into a current table and
 keep the enriched table in step, touching only the days each release changes.
 
-Both tables are Parquet partitioned by ``fecha``.  A batch of releases is
-merged in three steps whose order makes a stop at any point safe to resume:
-
-1. the merged rows of every touched day are written to a staging folder
-   named after the batch (skipped on resume if it is already complete);
-2. the touched day partitions of the current table are replaced from the
-   staging copy (dynamic partition overwrite), then the enriched table's
-   same partitions are recomputed from it;
-3. the batch's releases are appended to the ledger.
-
-A batch absent from the ledger is simply run again: step 1 is reused, steps
-2 and 3 are idempotent.  Merging keeps, per key, the latest revision, so
-applying a release twice changes nothing and batches may hold many releases.
+Both tables are Parquet partitioned by ``fecha``.  A merge runs in three steps:
+
+1. the merged rows of every touched day are written to a new staging folder;
+2. the touched day partitions of the current table are replaced from it, then
+   the enriched table's same partitions are recomputed, and the folder is
+   marked as applied;
+3. the releases are appended to the ledger.
+
+A stop during step 2 can leave a partition half replaced, so every merge first
+applies a staging folder that is complete but not marked.  Merging keeps, per
+key, the latest revision of the new rows and the current table: applying a
+release again, in any order, changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +30,14 @@ from ridelake.operators.clean import latest_per_key
 from ridelake.operators.joins import ENRICHED_COLUMNS, enrich, prepare_weather
 from ridelake.operators.weather import decode_weather
 from ridelake.schemas import USAGE_KEY
-from ridelake.sources.files import _complete, _fs
+from ridelake.sources.files import _complete, _create_marker, _fs
 from ridelake.sources.tables import Inputs
 
 CURRENT_COLUMNS = ["dia_transporte", "fecha", "nombre_empresa", "linea", "tipo_transporte", "provincia",
                    "municipio", "cantidad", "dato_preliminar", "published_at"]
+APPLIED = "_APPLIED"
+# Consecutive releases merged together, whatever the backlog.
+RELEASES_PER_BATCH = 150
 PAYLOAD = ["cantidad", "dato_preliminar", "published_at"]
 
 
@@ -87,29 +89,45 @@ class ReleaseMerger:
         return df.where(cond)
 
     def merge_batch(self, raw: DataFrame, files: list[str]) -> list:
-        """Merge the releases ``files`` of ``raw``; returns the touched days."""
-        batch_id = hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:16]
-        touched = self.merge_rows(raw.where(F.col("source_file").isin(files)), batch_id)
-        self._record(files, batch_id)
-        return touched
-
-    def merge_rows(self, rows: DataFrame, batch_id: str) -> list:
-        """Merge raw usage ``rows`` (one batch) into the current table and
-        refresh the enriched table's touched days; returns those days.
+        """Merge the releases ``files`` of ``raw``; returns the touched days.
 
-        Safe to repeat with the same ``batch_id`` after a stop.
+        Releases that the ledger lists are merged already and are skipped.
         """
-        stage = f"{self.staging}/batch-{batch_id}"
+        done = self.merged_releases()
+        new = [f for f in files if f not in done]
+        if not new:
+            return []
+        touched = self.merge_rows(raw.where(F.col("source_file").isin(new)))
+        self._record(new)
+        return touched
+
+    def merge_rows(self, rows: DataFrame) -> list:
+        """Merge raw usage ``rows`` into the current table and refresh the
+        enriched table's touched days; returns those days."""
+        self._finish_interrupted()
         touched = [r.fecha for r in rows.select(parse_day("dia_transporte").alias("fecha")).distinct().collect()]
         if not touched:
             return []
-        if not _complete(self.spark, stage):
-            new = rows.select(*USAGE_KEY, *PAYLOAD)
-            old = self._read_days(self.current, touched)
-            if old is not None:
-                new = new.unionByName(old.select(*USAGE_KEY, *PAYLOAD))
-            merged = latest_per_key(new, PAYLOAD).withColumn("fecha", parse_day("dia_transporte"))
-            _by_day(merged.select(*CURRENT_COLUMNS)).write.mode("overwrite").partitionBy("fecha").parquet(stage)
+        new = rows.select(*USAGE_KEY, *PAYLOAD)
+        old = self._read_days(self.current, touched)
+        if old is not None:
+            new = new.unionByName(old.select(*USAGE_KEY, *PAYLOAD))
+        merged = latest_per_key(new, PAYLOAD).withColumn("fecha", parse_day("dia_transporte"))
+        stage = f"{self.staging}/merge-{uuid.uuid4().hex[:16]}"
+        _by_day(merged.select(*CURRENT_COLUMNS)).write.partitionBy("fecha").parquet(stage)
+        self._apply(stage)
+        return touched
+
+    def _finish_interrupted(self) -> None:
+        """Apply what an earlier run staged in full but did not finish applying."""
+        fs, folder = _fs(self.spark, self.staging)
+        for status in fs.listStatus(folder) if fs.exists(folder) else []:
+            stage = f"{self.staging}/{status.getPath().getName()}"
+            if _complete(self.spark, stage) and not _exists(self.spark, f"{stage}/{APPLIED}"):
+                self._apply(stage)
+
+    def _apply(self, stage: str) -> None:
+        """Replace the staged days in the current and the enriched table."""
         staged = self.spark.read.parquet(stage)
         (_by_day(staged.select(*CURRENT_COLUMNS)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("fecha").parquet(self.current))
@@ -119,33 +137,24 @@ class ReleaseMerger:
             out = enrich(usage, None, self.holidays, prepared=self.weather_dim)
             (_by_day(out).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("fecha").parquet(self.enriched))
-        return touched
+        _create_marker(self.spark, f"{stage}/{APPLIED}", "")
 
-    def _record(self, files: list[str], batch_id: str) -> None:
+    def _record(self, files: list[str]) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        ledger = self.spark.createDataFrame([(f, batch_id, now) for f in files],
-                                            "source_file string, batch string, merged_at timestamp_ntz")
+        ledger = self.spark.createDataFrame([(f, now) for f in files], "source_file string, merged_at timestamp_ntz")
         ledger.coalesce(1).write.mode("append").parquet(self.ledger)
 
-    def run(self, raw: DataFrame, releases_per_batch: int | None = None, max_batches: int | None = None,
-            target_batches: int = 4) -> int:
+    def run(self, raw: DataFrame, releases_per_batch: int = RELEASES_PER_BATCH, max_batches: int | None = None) -> int:
         """Merge pending releases in publication order; returns how many batches ran.
 
-        Consecutive releases are merged together (the result equals merging
-        them one by one); by default the backlog is cut into about
-        ``target_batches`` batches, since each batch pays a fixed cost per
-        touched day partition.
+        The result equals merging them one by one; consecutive releases share a
+        batch because each batch pays a fixed cost per touched day partition.
         """
         todo = self.pending(raw)
-        if releases_per_batch is None:
-            releases_per_batch = max(1, -(-len(todo) // target_batches))
-        n = 0
-        for i in range(0, len(todo), releases_per_batch):
-            if max_batches is not None and n >= max_batches:
-                break
+        starts = range(0, len(todo), releases_per_batch)[:max_batches]
+        for i in starts:
             self.merge_batch(raw, todo[i:i + releases_per_batch])
-            n += 1
-        return n
+        return len(starts)
 
     def current_table(self) -> DataFrame:
         return self.spark.read.parquet(self.current).select(*CURRENT_COLUMNS)
@@ -173,7 +182,7 @@ latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (
       PARTITION BY dia_transporte, nombre_empresa, linea, tipo_transporte, provincia, municipio
-      ORDER BY published_at DESC NULLS LAST, (dato_preliminar = 'NO') DESC NULLS LAST, cantidad DESC NULLS LAST,
+      ORDER BY published_at DESC NULLS LAST, coalesce(dato_preliminar = 'NO', false) DESC, cantidad DESC NULLS LAST,
                dato_preliminar DESC NULLS LAST) AS rn
     FROM usage_raw) WHERE rn = 1
 )"""

@@ -22,7 +22,7 @@ from ridelake.sources.tables import Inputs
 FOLD_FUNCTION = r"""
 CREATE OR REPLACE TEMPORARY FUNCTION normalize_text(text_val STRING)
 RETURNS STRING
-RETURN lower(regexp_replace(translate(text_val, 'áéíóúüñÑ', 'aeiouunn'), '^\\p{Zs}+|\\p{Zs}+$', ''))
+RETURN lower(regexp_replace(translate(text_val, 'áéíóúüñÑ', 'aeiouunn'), '^\\p{Zs}+|\\p{Zs}+\\z', ''))
 """
 
 # One weather row per day and folded place: several spellings folding alike

@@ -14,10 +14,15 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read landed table ``name`` under ``root`` with its declared schema.
 
-    A declared schema skips inference and binds Parquet columns by name, so
-    column pruning and filter pushdown reach the scan.
+    Columns are bound by name.  Spark would fill a column that the files lack with
+    nulls, so the files' own schema is compared first and the lack is an error.
     """
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    path = table_path(root, name)
+    declared = spark.read.schema(TABLES[name]).parquet(path)
+    missing = sorted(set(declared.columns) - set(spark.read.parquet(path).columns))
+    if missing:
+        raise ValueError(f"table {name} lacks columns {missing}")
+    return declared
 
 
 class Inputs:

@@ -52,10 +52,11 @@ def http_transport(url: str = ARCHIVE_URL):
     return get
 
 
-def requests_for(places: DataFrame, start: str, end: str, timezone: str) -> DataFrame:
-    """One request per place; the id is a hash of place, coordinates and range,
-    so a retried task asks again under the same id."""
-    rid = F.xxhash64("provincia", "municipio", "lat", "lon", F.lit(start), F.lit(end), F.lit(timezone))
+def requests_for(places: DataFrame, start: str, end: str, timezone: str, attempt: str = "") -> DataFrame:
+    """One request per place; the id is a hash of place, coordinates, range and
+    ``attempt``.  A retried task asks again under the same id, a later attempt
+    under another."""
+    rid = F.xxhash64("provincia", "municipio", "lat", "lon", F.lit(start), F.lit(end), F.lit(timezone), F.lit(attempt))
     return places.select(
         rid.alias("request_id"), "provincia", "municipio", "lat", "lon",
         F.lit(start).alias("start_date"), F.lit(end).alias("end_date"), F.lit(timezone).alias("timezone"),
@@ -63,11 +64,12 @@ def requests_for(places: DataFrame, start: str, end: str, timezone: str) -> Data
 
 
 def fetch_weather(places: DataFrame, start: str, end: str, timezone: str, transport=None,
-                  partitions: int | None = None, pause: float = 0.05, timeout: float = 30.0) -> DataFrame:
+                  partitions: int | None = None, pause: float = 0.05, timeout: float = 30.0,
+                  attempt: str = "") -> DataFrame:
     """Fetch ``start``..``end`` daily measures for each (provincia, municipio,
     lat, lon) of ``places``; returns rows shaped like the landed responses."""
     transport = transport or http_transport()
-    req = requests_for(places, start, end, timezone)
+    req = requests_for(places, start, end, timezone, attempt)
     if partitions:
         req = req.repartition(partitions)
 
@@ -99,8 +101,9 @@ def fetch_weather(places: DataFrame, start: str, end: str, timezone: str, transp
 
 def fetch_and_land(spark: SparkSession, places: DataFrame, landing: str, **kwargs) -> DataFrame:
     """Fetch and write the responses as one new attempt folder under ``landing``."""
-    path = f"{landing}/attempt-{uuid.uuid4().hex[:16]}"
-    fetch_weather(places, **kwargs).write.mode("errorifexists").parquet(path)
+    attempt = uuid.uuid4().hex[:16]
+    path = f"{landing}/attempt-{attempt}"
+    fetch_weather(places, attempt=attempt, **kwargs).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -139,8 +142,8 @@ def one_response_per_place(responses: DataFrame) -> DataFrame:
                     (-F.col("request_id")).alias("neg_id"))
     key = ["provincia", "municipio", "lat", "lon"]
     best = responses.groupBy(*key).agg(F.max(rank).alias("__r")).select(
-        *[F.col(c).alias(f"__{c}") for c in key], (-F.col("__r.neg_id")).alias("__id"))
-    cond = responses["request_id"] == best["__id"]
+        *[F.col(c).alias(f"__{c}") for c in key], (-F.col("__r.neg_id")).alias("__id"), F.col("__r.ok").alias("__ok"))
+    cond = (responses["request_id"] == best["__id"]) & (ok == best["__ok"])
     for c in key:
         cond = cond & responses[c].eqNullSafe(best[f"__{c}"])
     return responses.join(best, cond, "left_semi").dropDuplicates(["request_id"])

@@ -72,7 +72,7 @@ current_usage AS (
   SELECT *, {parse_day('dia_transporte')} AS fecha, cantidad AS trips FROM (
     SELECT *, row_number() OVER (
       PARTITION BY dia_transporte, nombre_empresa, linea, tipo_transporte, provincia, municipio
-      ORDER BY published_at DESC NULLS LAST, (dato_preliminar = 'NO') DESC NULLS LAST,
+      ORDER BY published_at DESC NULLS LAST, coalesce(dato_preliminar = 'NO', false) DESC,
                cantidad DESC NULLS LAST) AS rn
     FROM usage_raw
   ) WHERE rn = 1 AND {parse_day('dia_transporte')} IS NOT NULL
