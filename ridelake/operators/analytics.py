@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.dates import month_start
+from ridelake.functions.dates import month_start, parse_day
 from ridelake.functions.text import strip_space
 from ridelake.operators.clean import holiday_calendar
 from ridelake.operators.joins import weather_join
@@ -228,3 +228,16 @@ def monthly_type_pivot(cur: DataFrame) -> DataFrame:
         F.sum(F.when(kind.isNull() | ~kind.isin(*TRANSPORT_TYPES), F.col("cantidad"))), F.lit(0)
     ).cast("bigint").alias("other")
     return cur.groupBy(month_start("fecha").alias("month")).agg(*sums, other)
+
+
+def service_gaps(raw: DataFrame) -> DataFrame:
+    """(linea, gap_start, gap_end, days): the longest runs of days without any row of a line.
+
+    Rows are cut to distinct line-days first, so the window holds at most one row
+    per calendar day of a line.
+    """
+    days = raw.select("linea", parse_day("dia_transporte").alias("fecha")).dropna().distinct()
+    following = F.lead("fecha").over(Window.partitionBy("linea").orderBy("fecha"))
+    return days.withColumn("following", following).where(F.datediff("following", "fecha") > 1).select(
+        "linea", F.date_add("fecha", 1).alias("gap_start"), F.date_sub("following", 1).alias("gap_end"),
+        (F.datediff("following", "fecha") - 1).alias("days"))

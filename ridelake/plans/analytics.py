@@ -29,6 +29,18 @@ def _current_with_weather(spark: SparkSession, root: str) -> DataFrame:
     return weather_join(cur, decode_weather(src.weather_responses))
 
 
+def line_service_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of days on which a line stopped reporting, between its first and last report."""
+    return A.service_gaps(Inputs(spark, root).usage_raw)
+
+
+LINE_SERVICE_GAPS_SQL = sql.with_ctes(sql.CLEAN_USAGE) + """,
+days AS (SELECT DISTINCT linea, fecha FROM clean_usage WHERE linea IS NOT NULL AND fecha IS NOT NULL),
+steps AS (SELECT linea, fecha, lead(fecha) OVER (PARTITION BY linea ORDER BY fecha) AS following FROM days)
+SELECT linea, (fecha + 1)::DATE AS gap_start, (following - 1)::DATE AS gap_end, (following - fecha - 1)::INTEGER AS days
+FROM steps WHERE following > fecha + 1"""
+
+
 def daily_trips_by_province(spark: SparkSession, root: str) -> DataFrame:
     _, raw, cur = _current(spark, root)
     return A.daily_trips_by_province(cur, names=raw.select("provincia")).select(
