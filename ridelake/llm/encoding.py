@@ -56,6 +56,14 @@ class WordCache:
         self._after_space: dict[str, bytes] = {}
         self._at_start: dict[str, bytes] = {}
 
+    def learn(self, texts: list[str]) -> None:
+        """Encode the new words of many texts in one call, which is faster than text by text."""
+        if len(self._after_space) > self._size:
+            self._after_space.clear()
+        known = self._after_space
+        new = list({w for text in texts for w in text.split(" ")[1:] if w not in known and _opens_word(w)})
+        known.update(zip(new, self._encode_words([" " + w for w in new]) if new else [], strict=True))
+
     def __call__(self, text: str) -> list[bytes]:
         """The encoded words of ``text``, in order."""
         first, *rest = text.split(" ")
@@ -92,7 +100,8 @@ def text_encoder(path: str) -> Callable[[str], np.ndarray]:
         opens_with_space[i] = token.startswith("Ġ")  # the byte alphabet's sign for a space
 
     def encode(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        # Unlike encode(), the fast call does not track where tokens lie in the text.
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def encode_words(words: list[str]) -> list[bytes]:
         if len(words) == 1 or any(" " in w[1:] for w in words):
