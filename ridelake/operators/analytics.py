@@ -241,3 +241,40 @@ def service_gaps(raw: DataFrame) -> DataFrame:
     return days.withColumn("following", following).where(F.datediff("following", "fecha") > 1).select(
         "linea", F.date_add("fecha", 1).alias("gap_start"), F.date_sub("following", 1).alias("gap_end"),
         (F.datediff("following", "fecha") - 1).alias("days"))
+
+
+def line_seasonality(cur: DataFrame) -> DataFrame:
+    """Mean daily trips of each line by weekday and by month, beside the line's overall mean.
+
+    ``cycle`` is ``week`` (positions 1, Monday, to 7) or ``year`` (months 1 to 12).
+    """
+    cycles = F.array(
+        F.struct(F.lit("week").alias("cycle"), (F.weekday("fecha") + 1).alias("position")),
+        F.struct(F.lit("year").alias("cycle"), F.month("fecha").alias("position")))
+    days = line_days(cur).where("trips IS NOT NULL").select("linea", "trips", F.inline(cycles))
+    g = days.groupBy("linea", "cycle", "position").agg(
+        F.count(F.lit(1)).alias("days"), F.sum("trips").alias("trips"))
+    whole = Window.partitionBy("linea", "cycle")  # at most twelve rows
+    average, overall = F.col("trips") / F.col("days"), F.sum("trips").over(whole) / F.sum("days").over(whole)
+    return g.select("linea", "cycle", "position", "days", average.alias("avg_trips"),
+                    F.when(overall != 0, average / overall).alias("seasonal_index"))
+
+
+def demand_deviations(panel: DataFrame, weeks: int = 4) -> DataFrame:
+    """Each place-day's trips against the same weekday of the ``weeks`` before and after.
+
+    Holidays and days without a count are left out of ``expected``; absent days do
+    not count as zero.
+    """
+    day = F.datediff("fecha", F.lit("1970-01-01").cast("date"))
+    # Days of one weekday lie whole weeks apart, so the range holds exactly the days to compare.
+    around = (Window.partitionBy("provincia", "municipio", F.weekday("fecha")).orderBy(day)
+              .rangeBetween(-7 * weeks, 7 * weeks))
+    usual = F.when(F.col("is_feriado") == 0, F.col("trips"))
+    others = F.count(usual).over(around) - usual.isNotNull().cast("int")
+    total = F.sum(usual).over(around) - F.coalesce(usual, F.lit(0))
+    expected = F.when(others > 0, total / others)
+    return panel.withColumn("expected", expected).select(
+        "provincia", "municipio", "fecha", "trips", "expected",
+        F.when(F.col("expected") != 0, F.col("trips") / F.col("expected") - 1).alias("deviation"),
+        "is_feriado", *MEASURES)

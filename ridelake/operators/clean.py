@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.dates import parse_day
@@ -84,3 +84,20 @@ def current_usage(raw: DataFrame) -> DataFrame:
     dated = raw.where(parse_day("dia_transporte").isNotNull())
     cur = latest_per_key(dated, ["cantidad", "dato_preliminar", "published_at"])
     return cur.withColumn("fecha", parse_day("dia_transporte"))
+
+
+def value_history(raw: DataFrame) -> DataFrame:
+    """Every published count of a usage key with the period in which it was the current one.
+
+    Of several rows published at once a final value wins, then a provisional one, then
+    the larger count.  A release that repeats the value before it opens no new period.
+    ``valid_to`` is null while a value is current.
+    """
+    status, value = F.col("dato_preliminar"), ["cantidad", "dato_preliminar"]
+    order = F.struct(F.coalesce(status == "NO", F.lit(False)), status.isNotNull(), *value)
+    versions = raw.groupBy(*USAGE_KEY, "published_at").agg(F.max(order).alias("best")).select(
+        *USAGE_KEY, F.col("published_at").alias("valid_from"), *[F.col(f"best.{c}").alias(c) for c in value])
+    releases = Window.partitionBy(*USAGE_KEY).orderBy("valid_from")
+    now = F.struct(*value)
+    changed = versions.withColumn("changed", ~F.lag(now).over(releases).eqNullSafe(now)).where("changed")
+    return changed.select(*USAGE_KEY, *value, "valid_from", F.lead("valid_from").over(releases).alias("valid_to"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake import sql_reference as sql
 from ridelake.operators import analytics as A
-from ridelake.operators.clean import current_usage
+from ridelake.operators.clean import current_usage, value_history
 from ridelake.operators.joins import weather_join
 from ridelake.operators.weather import decode_weather
 from ridelake.sources.tables import Inputs
@@ -250,3 +250,64 @@ SELECT month,
        coalesce(sum(CASE WHEN kind IS NULL OR kind NOT IN ('COLECTIVO', 'TREN', 'SUBTE', 'LANCHA', 'TRANVIA')
                          THEN trips END), 0)::BIGINT AS other
 FROM rows GROUP BY 1"""
+
+
+
+def line_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly and yearly profile of each line's daily trips, for capacity planning."""
+    return A.line_seasonality(_current(spark, root)[2])
+
+
+LINE_SEASONALITY_SQL = _CU + """,
+daily AS (SELECT linea, fecha, sum(trips) AS trips FROM current_usage GROUP BY 1, 2 HAVING sum(trips) IS NOT NULL),
+means AS (SELECT linea, avg(trips) AS mean FROM daily GROUP BY 1),
+places AS (
+  SELECT linea, trips, 'week' AS cycle, isodow(fecha)::INTEGER AS position FROM daily
+  UNION ALL SELECT linea, trips, 'year', month(fecha)::INTEGER FROM daily
+)
+SELECT p.linea, cycle, position, count(*)::BIGINT AS days, avg(trips) AS avg_trips,
+       avg(trips) / nullif(any_value(mean), 0) AS seasonal_index
+FROM places p JOIN means m ON p.linea IS NOT DISTINCT FROM m.linea GROUP BY 1, 2, 3"""
+
+
+def demand_deviation_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Peaks and drops of each place against neighbouring weeks, with the day's holiday and weather."""
+    return A.demand_deviations(daily_place_panel(spark, root))
+
+
+DEMAND_DEVIATION_CAUSES_SQL = f"""WITH panel AS ({DAILY_PLACE_PANEL_SQL}),
+compared AS (
+  SELECT p.provincia, p.municipio, p.fecha, avg(o.trips) AS expected
+  FROM panel p JOIN panel o ON p.provincia IS NOT DISTINCT FROM o.provincia
+    AND p.municipio IS NOT DISTINCT FROM o.municipio AND abs(p.fecha - o.fecha) IN (7, 14, 21, 28) AND o.is_feriado = 0
+  GROUP BY 1, 2, 3
+)
+SELECT p.provincia, p.municipio, p.fecha, p.trips, expected, p.trips / nullif(expected, 0) - 1 AS deviation,
+       is_feriado, tmax, tmin, precip, viento
+FROM panel p LEFT JOIN compared c ON p.provincia IS NOT DISTINCT FROM c.provincia
+  AND p.municipio IS NOT DISTINCT FROM c.municipio AND p.fecha = c.fecha"""
+
+
+def usage_value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every published trip count with its period, so that analyses can be repeated as of a past date."""
+    return value_history(Inputs(spark, root).usage_raw)
+
+
+USAGE_VALUE_HISTORY_SQL = """WITH versions AS (
+  SELECT * FROM usage_raw
+  QUALIFY row_number() OVER (
+    PARTITION BY dia_transporte, nombre_empresa, linea, tipo_transporte, provincia, municipio, published_at
+    ORDER BY CASE dato_preliminar WHEN 'NO' THEN 0 WHEN 'SI' THEN 1 ELSE 2 END, cantidad DESC NULLS LAST) = 1
+),
+numbered AS (
+  SELECT *, row_number() OVER releases AS n, lag(cantidad) OVER releases AS cantidad_before,
+         lag(dato_preliminar) OVER releases AS status_before
+  FROM versions WINDOW releases AS (
+    PARTITION BY dia_transporte, nombre_empresa, linea, tipo_transporte, provincia, municipio ORDER BY published_at)
+)
+SELECT dia_transporte, nombre_empresa, linea, tipo_transporte, provincia, municipio, cantidad, dato_preliminar,
+       published_at AS valid_from, lead(published_at) OVER (
+         PARTITION BY dia_transporte, nombre_empresa, linea, tipo_transporte, provincia, municipio
+         ORDER BY published_at) AS valid_to
+FROM numbered
+WHERE n = 1 OR cantidad IS DISTINCT FROM cantidad_before OR dato_preliminar IS DISTINCT FROM status_before"""

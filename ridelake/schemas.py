@@ -37,6 +37,11 @@ WEATHER_RESPONSES = (
     f"status int, error string, body {WEATHER_BODY}"
 )
 
+WEATHER_ARCHIVE = (
+    "record_id bigint, lat double, lon double, timezone string, fecha string, temperature_2m_max double, "
+    "temperature_2m_min double, precipitation_sum double, windspeed_10m_max double, loaded_at timestamp_ntz"
+)
+
 HOLIDAYS = ("fecha string, tipo string, nombre string")
 
 CAPITALS = ("provincia string, capital string, lat double, lon double")
@@ -52,6 +57,7 @@ TABLES = {
     "usage_raw": USAGE_RAW,
     "gazetteer_pages": GAZETTEER_PAGES,
     "weather_responses": WEATHER_RESPONSES,
+    "weather_archive": WEATHER_ARCHIVE,
     "holidays": HOLIDAYS,
     "capitals": CAPITALS,
     "fallback_places": FALLBACK_PLACES,

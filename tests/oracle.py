@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["usage_raw", "gazetteer_pages", "weather_responses", "holidays", "capitals",
-          "fallback_places", "lookup_requests"]
+          "fallback_places", "lookup_requests", "weather_archive"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -8,6 +8,7 @@ CASES = [
     "temperature_band_trips", "top_lines_by_province", "weekday_profile_by_type", "line_rolling_7day",
     "line_day_over_day", "operator_share_by_province", "trip_outlier_days", "monthly_climate_by_place",
     "daily_place_panel", "ridership_rollup", "monthly_type_pivot", "line_service_gaps",
+    "line_seasonality", "demand_deviation_causes", "usage_value_history",
 ]
 
 
