@@ -122,30 +122,22 @@ def token_starts(path: str) -> Callable[[str], np.ndarray]:
 
     A token that continues a character begun by the one before it starts at that character.
     """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
-    from tokenizers.pre_tokenizers import ByteLevel
 
+    # The byte alphabet: visible Latin-1 characters stand for themselves, the other bytes follow from 256.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    octets = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, trim_offsets=False)
-
-    def starts(words: list[str]) -> list[bytes]:
-        # All but the first begin at a space, so their encodings do not depend on each other.
-        encoded = tokenizer.encode("".join(words), add_special_tokens=False)
-        tokens = np.array([start for start, _ in encoded.offsets], np.int64)
-        lengths = np.array([len(w) for w in words], np.int64)
-        ends = np.cumsum(lengths)
-        cuts = np.searchsorted(tokens, ends)
-        return [np.append(n, tokens[a:b] - (end - n)).astype("<i8").tobytes()
-                for n, end, a, b in zip(lengths, ends, [0, *cuts[:-1]], cuts, strict=True)]
-
-    words_of = WordCache(starts)
-
-    def of(text: str) -> np.ndarray:
-        words = [np.frombuffer(w, "<i8") for w in words_of(text)]
-        lengths = np.array([w[0] for w in words])
-        before = np.cumsum(lengths) - lengths
-        return np.concatenate([w[1:] + b for w, b in zip(words, before, strict=True)])
-
-    return of
+    begun = np.zeros(tokenizer.get_vocab_size(), np.int64)  # characters that begin in each token
+    inside = np.zeros(len(begun), np.int64)  # 1 if a token continues a character
+    for token, i in tokenizer.get_vocab().items():
+        continues = [octets[c] & 0xC0 == 0x80 for c in token]
+        begun[i], inside[i] = continues.count(False), continues[0]
+    encode = text_encoder(path)
+
+    def starts(text: str) -> np.ndarray:
+        ids = encode(text)
+        return np.cumsum(begun[ids]) - begun[ids] - inside[ids]
+
+    return starts
