@@ -1,12 +1,16 @@
 """Near-duplicate embeddings by sorted random-projection passes.
 
 Each pass hashes a vector to the signs of random projections and sorts all vectors
-by that bit string.  Similar vectors share long prefixes and so tend to lie near
-each other; each is compared with its neighbours in a window of bounded size.
-Passes with other projections bring together the pairs that one pass parts.  The
-links of all passes are joined into components, and the vectors of a component are
-then compared with each other in full, so that a group larger than any window
-still has all its links counted.
+by that hash.  Vectors that share a hash form a bucket and are compared with each
+other.  Where a bucket holds more than a window of them, as in a crowd of vectors that
+point much the same way, its mean is subtracted and the bucket is projected again.
+
+Two similar vectors part at each bit with a chance that follows from their distance to
+the subtracted mean.  Passes are repeated, for the vectors that need more of them, until
+a pair just similar enough has been parted by every pass with a chance of ``MISSED`` at
+most.  The links of all passes are joined into components, and the vectors of a component
+are then compared with each other in full, so that a group larger than any window still
+has all its links counted.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +28,12 @@ from ridelake.llm.linking import runs, spanning_links
 from ridelake.operators.graph import connected_components
 
 MIN_COSINE = 0.95
-PASSES = 12
-HASH_BITS = 32
-WINDOW_ROWS = 512
+# Passes of the first round; each later one has as many as all before it.
+PASSES = 6
+WINDOW_ROWS = 4_096
+MISSED = 0.001
+# Vectors this close to their bucket's mean have one direction, which no projection splits.
+SAME_DIRECTION = 1e-6
 # Vectors of one component that one task compares with as many others.
 SLICE_ROWS = 2_048
 
@@ -36,46 +45,115 @@ def _units(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _projected(distinct: DataFrame, passes: int) -> DataFrame:
-    """Every vector once for each pass, with the pass's hash."""
+def _mixed(*parts: np.ndarray | int) -> np.ndarray:
+    """A 64-bit hash of whole numbers, element by element."""
+    mixed = np.zeros(1, np.uint64)
+    for part in parts:
+        mixed = (mixed ^ np.asarray(part, np.int64).view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed ^= mixed >> np.uint64(32)
+    return mixed.view(np.int64)
 
-    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _bucket(units: np.ndarray, nodes: np.ndarray, number: int, split: dict[int, tuple[np.ndarray, int]],
+            min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's bucket in one pass, and the chance that a similar vector is there too.
+
+    ``split`` has the mean of every bucket that is projected again and the bits to cut it by.
+    """
+    buckets, together = np.full(len(units), units.shape[1], np.int64), np.ones(len(units))
+    distance = np.sqrt(max(0.0, 2 - 2 * min_cosine))
+    todo = np.arange(len(units))
+    while len(todo):
+        moved = [todo[:0]]
+        for bucket in np.unique(buckets[todo]).tolist():
+            if bucket not in split:
+                continue
+            rows = todo[buckets[todo] == bucket]
+            mean, bits = split[bucket]
+            offsets = units[rows] - mean
+            radius = np.linalg.norm(offsets, axis=1)
+            planes = np.random.default_rng([number, bucket % (1 << 64)]).standard_normal((units.shape[1], bits))
+            signs = (offsets @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64))
+            # Where all link, parts dealt at random are connected by the other passes.
+            same = radius < SAME_DIRECTION
+            signs = np.where(same, _mixed(nodes[rows], number, bucket) & ((1 << bits) - 1), signs)
+            # In a bucket narrower than the distance links abound, and no single one is needed.
+            angle = 2 * np.arcsin(np.minimum(0.5, distance / (2 * np.maximum(radius, SAME_DIRECTION))))
+            together[rows] *= np.where(same, 1, (1 - angle / np.pi) ** bits)
+            buckets[rows] = _mixed(bucket, number, signs)
+            moved.append(rows)
+        todo = np.concatenate(moved)
+    return buckets, together
+
+
+def _placed(rows: DataFrame, numbers: range, split: dict[int, tuple[np.ndarray, int]], min_cosine: float) -> DataFrame:
+    """``rows`` with their ``buckets`` in the passes ``numbers`` and ``missed`` brought up to date."""
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["dims"].to_numpy()
             for dims in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == dims))
-                units = _units(part["embedding"])
-                for k in range(passes):
-                    planes = np.random.default_rng([k, int(dims)]).standard_normal((int(dims), HASH_BITS))
-                    bits = (units @ planes > 0) @ (1 << np.arange(HASH_BITS, dtype=np.int64)[::-1])
-                    yield pa.RecordBatch.from_pydict({
-                        "pass": pa.array(np.full(len(bits), k, np.int32)), "hash": pa.array(bits),
-                        **{c: part[c] for c in ("dims", "node", "embedding")}})
+                units, nodes = _units(part["embedding"]), part["node"].to_numpy()
+                buckets, together = zip(*(_bucket(units, nodes, k, split, min_cosine) for k in numbers), strict=True)
+                missed = part["missed"].to_numpy() * np.prod(1 - np.array(together), axis=0)
+                yield pa.RecordBatch.from_arrays(
+                    [part["dims"], part["node"], pa.array(list(units), pa.list_(pa.float64())), pa.array(missed),
+                     pa.array(list(np.stack(buckets, axis=1)), pa.list_(pa.int64()))],
+                    ["dims", "node", "embedding", "missed", "buckets"])
+
+    return rows.select("dims", "node", "embedding", "missed").mapInArrow(
+        place, "dims int, node long, embedding array<double>, missed double, buckets array<long>")
 
-    return distinct.select("dims", "node", "embedding").mapInArrow(
-        hashed, "pass int, hash long, dims int, node long, embedding array<double>")
+
+def _place_in_windows(rows: DataFrame, numbers: range, min_cosine: float, window: int) -> DataFrame:
+    """``rows`` in buckets of at most ``window`` vectors.
+
+    The driver holds the means of larger buckets, at most one for every ``window`` vectors
+    of each pass and level.
+    """
+    split: dict[int, tuple[np.ndarray, int]] = {}
+    while True:
+        placed = _placed(rows, numbers, split, min_cosine)
+        full = (placed.select(array_to_vector("embedding").alias("unit"), F.explode(F.array_distinct("buckets")).alias("bucket"))
+                .groupBy("bucket").agg(F.count("*").alias("n"), Summarizer.mean(F.col("unit")).alias("mean"))
+                .where(F.col("n") > window).collect())
+        if not full:
+            return placed
+        split |= {r["bucket"]: (r["mean"].toArray(), max(1, round(np.log2(2 * r["n"] / window)))) for r in full}
 
 
-def _window_links(projected: DataFrame, min_cosine: float, window: int) -> DataFrame:
-    """Edges between neighbours in hash order whose cosine is high enough."""
+def _bucket_links(placed: DataFrame, min_cosine: float) -> DataFrame:
+    """Edges that connect the vectors of each bucket whose cosine is high enough."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in runs(batches, ["dims", "pass"]):
-            nodes = run["node"].to_numpy()
-            # Windows overlap by half, so every vector meets at least half a window on each side.
-            for start in range(0, max(1, len(nodes) - window // 2), window // 2):
-                units = _units(run["embedding"].slice(start, window))
-                close = units @ units.T >= min_cosine
-                np.fill_diagonal(close, False)
-                some = np.flatnonzero(close.any(axis=1))
-                a, b = spanning_links(len(some), lambda i, rest: close[some[i], some[rest]])
-                if len(a):
-                    own = nodes[start : start + window][some]
-                    yield pa.RecordBatch.from_arrays([pa.array(own[a]), pa.array(own[b])], ["a", "b"])
-
-    order = ["dims", "pass", "hash", "node"]
-    return (projected.repartitionByRange(*order).sortWithinPartitions(*order)
-            .mapInArrow(compare, "a long, b long").distinct())
+        for run in runs(batches, ["dims", "bucket"]):
+            nodes, units = run["node"].to_numpy(), _units(run["embedding"])
+            close = np.concatenate([units[i : i + 512] @ units.T >= min_cosine for i in range(0, len(units), 512)])
+            np.fill_diagonal(close, False)
+            some = np.flatnonzero(close.any(axis=1))
+            a, b = spanning_links(len(some), lambda i, rest: close[some[i], some[rest]])
+            if len(a):
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[some[a]]), pa.array(nodes[some[b]])], ["a", "b"])
+
+    order = ["dims", "bucket"]
+    return (placed.select("dims", "node", "embedding", F.explode(F.array_distinct("buckets")).alias("bucket"))
+            .repartition(*order).sortWithinPartitions(*order, "node").mapInArrow(compare, "a long, b long").distinct())
+
+
+def _similar(distinct: DataFrame, min_cosine: float, passes: int, window: int) -> DataFrame:
+    """Edges of as many passes as every vector needs."""
+    rows, first, edges = distinct.withColumn("missed", F.lit(1.0)), 0, None
+    while True:
+        placed = _place_in_windows(rows, range(first, first + passes), min_cosine, window)
+        found = _bucket_links(placed, min_cosine).checkpoint()
+        edges = found if edges is None else edges.union(found)
+        rows = placed.where(F.col("missed") > MISSED).drop("buckets").checkpoint()
+        if rows.isEmpty():
+            return edges.distinct()
+        first += passes
+        passes = first
 
 
 def _count_links(members: DataFrame, min_cosine: float, slice_rows: int) -> DataFrame:
@@ -118,7 +196,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, p
     # Copies of a vector are compared once, whatever their number.
     distinct = rows.where("usable").groupBy("embedding").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")).withColumn("dims", F.size("embedding")).checkpoint()
-    edges = _window_links(_projected(distinct, passes), min_cosine, window).checkpoint()
+    edges = _similar(distinct, min_cosine, passes, window).checkpoint()
     linked = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
     components = connected_components(linked, edges).checkpoint()
     near = _count_links(distinct.join(components, "node"), min_cosine, slice_rows)

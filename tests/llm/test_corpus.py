@@ -139,6 +139,19 @@ def test_embedding_links_equal_all_pairs(spark):
     assert all(got[1000 + i].n_links == 0 and got[1000 + i].kept for i in range(len(bad)))
 
 
+def test_embedding_pairs_are_found_in_a_crowd_larger_than_any_window(spark):
+    rng = np.random.default_rng(3)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    crowd = unit(np.sqrt(0.8) * unit(rng.normal(size=64)) + np.sqrt(0.2) * unit(rng.normal(size=(6000, 64))))
+    partners = unit(crowd[:300] + 0.28 * unit(rng.normal(size=(300, 64))))
+    one_direction = rng.normal(size=64) * np.arange(1, 501)[:, None]
+    vectors = np.concatenate([crowd, partners, one_direction])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in embedding_dedup.near_duplicate_vectors(df, window=128).collect()}
+    assert sum(got[i].component_id == got[6000 + i].component_id for i in range(300)) >= 298
+    assert {got[6300 + i].component_id for i in range(500)} == {6300}
+
+
 def test_language_network_names_the_language_of_unseen_text(spark):
     rng = np.random.default_rng(2)
     stems = {"en": ["the", "and", "with", "house"], "de": ["und", "der", "nicht", "schön"]}
