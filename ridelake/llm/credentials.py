@@ -27,8 +27,11 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
 MIN_ASSIGNED_CHARS = 6
 KINDS = ("assign", "access", "hex", "learned")
-# What else could be a credential: one long run with letters and digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+# What else could be a credential has letters and digits.
+MIXED = re.compile(r"(?=[^0-9]*[0-9])[^A-Za-z]*[A-Za-z]")
+# Between a name and its value; an equals sign at the end only fills up the value.
+NAMED = re.compile(r".*=(?=[^=])")
+PART = re.compile(r"[^.]+")
 
 # The automata are inferred from at most so many examples of each kind.
 EXAMPLES = 400
@@ -133,23 +136,40 @@ class Automaton:
 
 
 class Formats:
-    """The automaton of each kind with the likelihood that a candidate must reach."""
+    """The automaton of each kind with the length and likelihood that a candidate must reach.
+
+    Candidates are runs of letters, digits and the other characters that examples hold.
+    """
 
     def __init__(self, examples: dict[str, list[str]]):
         self.learned = []
         for _, strings in sorted(examples.items()):
             automaton = Automaton(strings)
             scores = sorted(map(automaton.likelihood, strings))
-            self.learned.append((automaton, scores[int(len(scores) * UNLIKELY_EXAMPLES)]))
+            self.learned.append((automaton, min(map(len, strings)), scores[int(len(scores) * UNLIKELY_EXAMPLES)]))
+        others = re.escape("".join(sorted({c for strings in examples.values() for s in strings for c in s if not c.isalnum()})))
+        shortest = min((chars for _, chars, _ in self.learned), default=1)
+        self.run = re.compile(f"(?<![A-Za-z0-9{others}])(?=[A-Za-z{others}]*[0-9])[A-Za-z0-9{others}]{{{shortest},}}")
 
     def fits(self, candidate: str) -> bool:
-        return any(automaton.likelihood(candidate) >= least for automaton, least in self.learned)
+        return MIXED.match(candidate) is not None and any(
+            len(candidate) >= chars and automaton.likelihood(candidate) >= least for automaton, chars, least in self.learned)
+
+    def spans(self, text: str) -> Iterator[tuple[int, int]]:
+        """Start and end of what fits: a whole run, else the value after a name, else parts between dots."""
+        for m in self.run.finditer(text) if self.learned else ():
+            run = m[0].rstrip(".")  # the end of a sentence
+            named = NAMED.match(run)
+            starts = [0, named.end()] if named else [0]
+            fitting = [(a, len(run)) for a in starts if self.fits(run[a:])][:1]
+            for a, b in fitting or [p.span() for p in PART.finditer(run, starts[-1]) if self.fits(p[0])]:
+                yield m.start() + a, m.start() + b
 
 
 def secret_spans(text: str, formats: Formats) -> list[Span]:
     """Spans of the patterns, and of learned formats where no pattern matched."""
     found = [(a, b, kind) for a, b, kind, _ in pattern_spans(text)]
-    extra = [(m.start(), m.end(), "learned") for m in CANDIDATE.finditer(text) if formats.fits(m[0])]
+    extra = [(a, b, "learned") for a, b in formats.spans(text)]
     extra = [s for s in extra if not any(a < s[1] and s[0] < b for a, b, _ in found)]
     return sorted(found + extra, key=lambda s: (s[0], KINDS.index(s[2])))
 

@@ -178,6 +178,20 @@ def test_secrets_are_found_by_pattern_and_by_learned_format(spark):
     assert credentials.redact("a token=abcdef b", credentials.secret_spans("a token=abcdef b", formats)) == "a [SECRET] b"
 
 
+def test_learned_formats_are_found_after_names_in_short_and_with_dots():
+    # Made-up credentials.
+    digests = [hashlib.sha256(str(i).encode()).hexdigest().upper() for i in range(400)]
+    long, short, dotted = ([f(d) for d in digests] for f in (
+        lambda d: d[:32] + "==", lambda d: d[:12], lambda d: f"{d[:10]}.{d[10:20]}"))
+    for values in (long, short, dotted):
+        formats = credentials.Formats({"assign": values[:300]})
+        for before, after in (("", ""), ("AWS_SECRET_ACCESS_KEY=", ""), ("client_key=", " "), ("see ", ", then"), ("see ", ".")):
+            found = [credentials.secret_spans(before + v + after, formats) for v in values[300:]]
+            whole = [f == [(len(before), len(before) + len(v), "learned")] for f, v in zip(found, values[300:], strict=True)]
+            assert sum(whole) >= 90
+    assert credentials.secret_spans("Released 2024-01-10 as version2 of the handbook", formats) == []
+
+
 def test_section_counts_add_up_to_the_document(docs):
     rows = token_counts.count_section_tokens(docs.dropDuplicates(["doc_id"]), BYTE_BPE).toPandas()
     assert rows.groupby("doc_id")["n_tokens"].sum().to_dict() == {i: len(_ids(t)) for i, t in enumerate(TEXTS)}
