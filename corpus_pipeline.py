@@ -23,8 +23,14 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a recognised language; texts without letters or of no clear language go."""
-    judged = identify_languages(docs, learn_languages(docs))
+    """Documents in a recognised language; texts without letters or of no clear language go.
+
+    Without a single labelled text no language can be learned, and every text with a letter stays.
+    """
+    net = learn_languages(docs)
+    if net is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_languages(docs, net)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
 
 

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from ridelake.llm import chat, credentials, embedding_dedup, language, packing, quality_rules, simhash, token_counts, token_files, tree_bpe
 from ridelake.llm.encoding import text_encoder, tokenizer_file
 from tests.conftest import spark
@@ -165,6 +166,12 @@ def test_language_network_names_the_language_of_unseen_text(spark):
     assert language.learn_languages(df.limit(0)) is None
 
 
+def test_unlabelled_documents_with_a_letter_stay(spark):
+    texts = [None, "", "12 !", "plain words", "é", "中文"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {3, 4, 5}
+
+
 def test_secrets_are_found_by_pattern_and_by_learned_format(spark):
     # Made-up credentials.
     keys = [hashlib.sha1(str(i).encode()).hexdigest().upper()[:32] for i in range(200)]
