@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.config import work_dir
 from ridelake.llm.batches import slices
 from ridelake.llm.linking import runs, spanning_links
 from ridelake.operators.graph import connected_components
@@ -124,10 +125,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with the smallest ``doc_id`` of their group, all columns kept.
+    """The row of ``docs`` with the smallest ``doc_id`` of each group, all columns kept.
 
-    Rows that repeat a ``doc_id`` count as one document, of which one row stays; rows
-    without a ``doc_id`` go.
+    Every row counts as a document of its own: rows without a ``doc_id`` and different
+    texts under one ``doc_id`` stay unless their text has a near-duplicate.
     """
-    firsts = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "documents")
+    # Row numbers can change when a table is read again, so they are written down first.
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = near_duplicate_groups(rows.select(F.col("__row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("__row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
+    kept = rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id").agg(first.alias("__row"))
+    return rows.join(kept, "__row", "left_semi").drop("__row")

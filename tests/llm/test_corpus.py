@@ -124,6 +124,14 @@ def test_fingerprint_groups_equal_all_pairs(spark):
     assert {x for e in whole for x in e} == {x for e in cut for x in e}
 
 
+def test_missing_and_repeated_ids_cost_no_document(spark):
+    texts = ["one text", "another one", "a third of its own", "and a fourth", "one text", "one text"]
+    docs = spark.createDataFrame(list(zip([7, None, None, 7, 3, None], texts, strict=True)), "doc_id long, text string")
+    kept = simhash.keep_one_of_each_group(docs).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(3, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[3])}
+    assert len(kept) == 4
+
+
 def test_embedding_links_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     centre = rng.normal(size=(20, 16))
