@@ -117,8 +117,9 @@ def format_turns(turns: DataFrame, trained_role: str = "assistant") -> DataFrame
 
 def text_parts(column: str = "text") -> F.Column:
     """A list with one text part, for tables whose turns are plain text."""
-    return F.from_json(F.to_json(F.array(F.struct(F.lit("text").alias("kind"), F.coalesce(column, F.lit("")).alias("text")))),
-                       f"array<{PART_TYPE}>")
+    absent = [F.lit(None).alias(name) for name in ("ref", "width", "height", "seconds", "pages")]
+    return F.array(F.struct(F.lit("text").alias("kind"), F.coalesce(column, F.lit("")).alias("text"), *absent)).cast(
+        f"array<{PART_TYPE}>")
 
 
 def read_back(formatted: DataFrame) -> DataFrame:

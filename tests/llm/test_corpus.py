@@ -236,6 +236,13 @@ def test_content_parts_become_placeholders_in_order(spark):
     assert digests[1].loss_chars == 2 and digests[2].n_turns == 1
 
 
+def test_a_very_long_turn_keeps_its_text(spark):
+    # A made-up chat turn.
+    turn = spark.range(1).selectExpr("id as conv_id", "0 as turn", "'assistant' as role", "repeat('word ', 4200000) as text")
+    (row,) = chat.read_back(chat.format_turns(turn.withColumn("parts", chat.text_parts()))).collect()
+    assert row.loss_chars == 21_000_000
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
