@@ -1,14 +1,12 @@
-"""Near-duplicate documents by SimHash fingerprints and vantage-point search.
+"""Near-duplicate documents by SimHash fingerprints and search in subspaces.
 
 Two random 64-bit fingerprints lie about 32 bits apart, give or take four, so in
 the whole space a bound of four bits lets a vantage-point tree discard almost
 nothing.  The search therefore starts in subspaces.  Cut the 64 bits into six
 blocks: fingerprints that differ in at most four bits agree wholly in at least two
-blocks.  In the subspace of two blocks their distance is zero, so by the triangle
-inequality they are equally far from any vantage point, and a subspace splits into
-shards that never overlap.  Each fingerprint is looked up in the fifteen shards its
-partners can lie in.  Within a shard the fingerprints reached so far serve as
-vantage points for exact comparison over all 64 bits.
+blocks.  By the bits of two blocks the fingerprints split into shards that never
+overlap.  Each fingerprint is looked up in the fifteen shards its partners can lie in,
+and is compared there over all 64 bits with those that no link has reached yet.
 """
 
 from __future__ import annotations
