@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.config import ensure_checkpoint_dir, work_dir
+from ridelake.llm.collocations import collocations
 from ridelake.llm.credentials import find_secrets, learn_formats
+from ridelake.llm.decontamination import covered_words, find_test_items
 from ridelake.llm.embedding_dedup import near_duplicate_vectors
 from ridelake.llm.encoding import tokenizer_file
 from ridelake.llm.language import identify_languages, learn_languages
@@ -83,3 +85,17 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Find the secrets in every document, formats learned from the same corpus."""
     docs = _table(spark, root, "documents")
     return find_secrets(docs, learn_formats(docs))
+
+
+def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Find the test items of the benchmark in every document."""
+    found = find_test_items(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select(
+        F.col("doc_id").cast("long"), "n_words", covered_words("spans").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"), F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Rank the phrases of each language whose words belong together."""
+    return collocations(_table(spark, root, "documents"))
