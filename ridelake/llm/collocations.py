@@ -8,9 +8,9 @@ entry of its own stripe, and its parts are entries or totals of shorter ones.
 
 Tasks build stripes from their texts and these are merged entry by entry, so the stripe
 of a very common prefix never lies in one place.  A phrase is no more frequent than any
-two neighbouring words in it.  A first pass therefore counts words and pairs by hash, and
-the stripes leave out what holds a pair that is too rare.  Different words with one hash
-can only let more through; the counts themselves are of words.
+two neighbouring words in it, and so on.  Two passes therefore count phrases by hash first,
+short ones and then long ones, and the stripes leave out what is too rare.  Different phrases
+with one hash can only let more through; the counts themselves are of words.
 """
 
 from __future__ import annotations
@@ -71,80 +71,118 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
     yield from release()
 
 
-def _word_hashes(lang: str, words: list[bytes]) -> np.ndarray:
-    seed = zlib.crc32(lang.encode())
-    return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))
+def _seen(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bits = hashes & np.uint64(FILTER_BITS - 1)
+    return table[bits >> np.uint64(3)] >> (7 - (bits & np.uint64(7))).astype(np.uint8) & 1 > 0
 
 
-def _frequent_hashes(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bit for the hash of every word and every pair of neighbours counted ``min_count`` times or more."""
+def _phrases(lang: str, ids: np.ndarray, words: list[bytes], tables: list[np.ndarray],
+             max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each number of words, where the phrases begin that can be frequent, and their hashes.
+
+    Table 0 knows the phrases of one and two words, table 1 all others; without a table all can be.
+    """
+    seed = zlib.crc32(lang.encode())
+    single = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))[ids]
+    hashes, possible = single, ids > 0
+    for size in range(1, max_words + 1):
+        if size > 1:  # both phrases of one word less must be possible
+            possible = np.append(possible[:-1] & possible[1:], False)
+        places = np.flatnonzero(possible)
+        values = single[places] if size == 1 else mixed(hashes[places], single[places + size - 1])
+        level = int(size > 2)
+        if level < len(tables):
+            kept = _seen(tables[level], values)
+            places, values = places[kept], values[kept]
+            possible = np.zeros(len(ids), bool)
+            possible[places] = True
+        hashes = np.zeros(len(ids), np.uint64)
+        hashes[places] = values
+        yield size, places, values
+
+
+def _frequent_hashes(texts: DataFrame, tables: list[np.ndarray], sizes: list[int], min_count: int) -> np.ndarray:
+    """A bit for every hash that phrases of ``sizes`` words have ``min_count`` times or more.
+
+    Hashes are counted in blocks of 65,536 neighbouring places of the table.  A task sends the
+    filled places of a block as distances and counts, byte by byte, which compress to little more
+    than a byte for each distinct phrase.
+    """
+    known = texts.sparkSession.sparkContext.broadcast(tables)
+    most = np.iinfo(np.uint16).max
+    if min_count > most:
+        raise ValueError(f"min_count is at most {most}")
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, ids, words in _chunks(batches):
-            hashes = _word_hashes(lang, words)
-            singles = np.bincount(ids)
-            inside = (ids[:-1] > 0) & (ids[1:] > 0)
-            pairs, times = np.unique(ids[:-1][inside] * len(words) + ids[1:][inside], return_counts=True)
-            values = np.concatenate([hashes[1:], mixed(hashes[pairs // len(words)], hashes[pairs % len(words)])])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values.view(np.int64)), pa.array(np.concatenate([singles[1:], times]))], ["hash", "n"])
-
-    # Tasks have added up their own rows, so these are dealt at once, without another partial sum.
-    counts = texts.mapInArrow(tally, "hash long, n long").repartition("hash").groupBy("hash").agg(F.sum("n").alias("n"))
-    bit = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
-    octets = counts.where(F.col("n") >= min_count).groupBy(F.shiftright(bit, 3).cast("int").alias("octet")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1), bit.bitwiseAND(F.lit(7)).cast("int"))).cast("short").alias("bits"))
-    table = np.zeros(FILTER_BITS // 8, np.uint8)
-    found = octets.toArrow()  # at most one row for each byte of the table
-    table[found["octet"].to_numpy()] = found["bits"].to_numpy()
-    return table
+            values = [v for size, _, v in _phrases(lang, ids, words, known.value, max(sizes)) if size in sizes]
+            places, n = np.unique(np.concatenate(values) & np.uint64(FILTER_BITS - 1), return_counts=True)
+            blocks, first = np.unique(places >> np.uint64(16), return_index=True)
+            n = np.minimum(n, most).astype("<u2")
+            rows = []
+            for start, end in zip(first, [*first[1:], len(places)], strict=True):
+                steps = np.diff(places[start:end] & np.uint64(0xFFFF), prepend=np.uint64(0)).astype("<u2")
+                rows.append(np.stack([steps, n[start:end]]).view(np.uint8).reshape(2, -1, 2).transpose(0, 2, 1).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int32)), pa.array(rows, pa.binary())], ["block", "filled"])
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def bits(block: int, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([{"block": block, "bits": np.packbits(n >= min_count).tobytes()}],
+                                              pa.schema([("block", pa.int32()), ("bits", pa.binary())]))
+
+        current, total = None, np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            for block, filled in zip(batch["block"].to_pylist(), batch["filled"].to_pylist(), strict=True):
+                if block != current:
+                    if current is not None:
+                        yield bits(current, total)
+                    current, total = block, np.zeros(1 << 16, np.int64)
+                steps, n = np.frombuffer(filled, np.uint8).reshape(2, 2, -1).transpose(0, 2, 1).copy().view("<u2")[..., 0]
+                total[np.cumsum(steps, dtype=np.int64)] += n
+        if current is not None:
+            yield bits(current, total)
+
+    counted = (texts.mapInArrow(tally, "block int, filled binary").repartition("block").sortWithinPartitions("block")
+               .mapInArrow(add_up, "block int, bits binary"))
+    table = np.zeros((FILTER_BITS >> 16, 1 << 13), np.uint8)
+    for row in counted.collect():  # one for each block: the table's size, whatever the corpus
+        table[row.block] = np.frombuffer(row.bits, np.uint8)
+    return table.ravel()
 
 
 def count_stripes(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> DataFrame:
     """The merged stripes: ``lang``, ``prefix`` (up to ``max_words`` - 1 words), ``next`` and ``n``.
 
     Entries counted fewer than ``min_count`` times are left out, but for one per language with
-    an empty prefix and no ``next``, which counts all words that are too rare.
+    an empty prefix and no ``next``, which is the total of that stripe: all words, rare ones too.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string"))
-    table = docs.sparkSession.sparkContext.broadcast(_frequent_hashes(texts, min_count))
+    tables = [_frequent_hashes(texts, [], [1, 2], min_count)]
+    if max_words > 2:
+        tables.append(_frequent_hashes(texts, tables, list(range(3, max_words + 1)), min_count))
+    known = docs.sparkSession.sparkContext.broadcast(tables)
 
     def stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = table.value
-
-        def seen(hashes: np.ndarray) -> np.ndarray:
-            bits = hashes & np.uint64(FILTER_BITS - 1)
-            return frequent[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 > 0
-
         for lang, ids, words in _chunks(batches):
             names = pa.array(words, pa.binary()).cast(pa.string())
-            hashes, times = _word_hashes(lang, words), np.bincount(ids, minlength=len(words))
-            common = seen(hashes)
-            common[0] = False
-            listed = np.flatnonzero(common & (times > 0))
-            yield entries(lang, pa.array([""] * (len(listed) + 1)), pa.concat_arrays([names.take(listed), pa.nulls(1, pa.string())]),
-                          np.append(times[listed], times[1:].sum() - times[listed].sum()))
-            at = np.flatnonzero(common[ids[:-1]] & common[ids[1:]])
-            joined = np.zeros(len(ids), bool)  # whether a word and the next one are a frequent pair
-            joined[at[seen(mixed(hashes[ids[at]], hashes[ids[at + 1]]))]] = True
-            # Prefixes by number, and where each one ends.
-            prefixes, number, ends = names, ids, np.flatnonzero(joined)
-            for _ in range(max_words - 1):
-                phrases, which, n = np.unique(number[ends] * len(words) + ids[ends + 1], return_inverse=True, return_counts=True)
+            prefixes, number = pa.array([""]), np.zeros(len(ids), np.int64)
+            for size, places, _ in _phrases(lang, ids, words, known.value, max_words):
+                # A phrase is the number of its prefix and that of its last word.
+                phrases, which, n = np.unique(number[places] * len(words) + ids[places + size - 1],
+                                              return_inverse=True, return_counts=True)
                 before, after = prefixes.take(phrases // len(words)), names.take(phrases % len(words))
                 yield entries(lang, before, after, n)
-                prefixes = pc.binary_join_element_wise(before, after, " ")
-                number = np.zeros(len(ids), np.int64)
-                number[ends + 1] = which
-                ends = ends[joined[ends + 1]] + 1
+                if size == 1:
+                    yield entries(lang, prefixes, pa.nulls(1, pa.string()), np.array([np.count_nonzero(ids)]))
+                prefixes = after if size == 1 else pc.binary_join_element_wise(before, after, " ")
+                number[places] = which
 
     def entries(lang: str, prefix: pa.Array, following: pa.Array, n: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), prefix, following, pa.array(n.astype(np.int64))],
                                           ["lang", "prefix", "next", "n"])
 
-    key = ["lang", "prefix", "next"]
     merged = (texts.mapInArrow(stripes, "lang string, prefix string, next string, n long")
-              .repartition(*key).groupBy(*key).agg(F.sum("n").alias("n")))
+              .groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n")))
     return merged.where((F.col("n") >= min_count) | F.col("next").isNull())
 
 
@@ -161,7 +199,7 @@ def collocations(docs: DataFrame, per_language: int = 2_000, min_count: int = MI
     """
     ensure_checkpoint_dir(docs.sparkSession)
     stripes = count_stripes(docs, min_count, max_words).checkpoint()
-    totals = stripes.where("prefix = ''").groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = stripes.where("next IS NULL").select("lang", "n")
     counts = stripes.where("next IS NOT NULL").select(
         "lang", "prefix", F.concat_ws(" ", F.nullif("prefix", F.lit("")), "next").alias("phrase"), F.col("n").alias("a"))
     phrases = counts.where("prefix != ''")
