@@ -6,11 +6,11 @@ The stripes of prefixes of up to three words then hold all there is to know: a p
 is an entry in the stripe of its beginning, its most frequent extension is the largest
 entry of its own stripe, and its parts are entries or totals of shorter ones.
 
-Tasks build stripes from their texts and these are merged entry by entry, so the stripe
-of a very common prefix never lies in one place.  A phrase is no more frequent than any
-two neighbouring words in it, and so on.  Two passes therefore count phrases by hash first,
-short ones and then long ones, and the stripes leave out what is too rare.  Different phrases
-with one hash can only let more through; the counts themselves are of words.
+Tasks build stripes from their texts and these are merged entry by entry.  Stripes of short
+prefixes are cut into slices by the next word, so a very common prefix never lies in one place.
+A phrase is no more frequent than any phrase inside it.  Two passes therefore count phrases by
+hash first, short ones and then long ones, and the stripes leave out what is too rare.  Different
+phrases with one hash can only let more through; the counts themselves are of words.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ MAX_WORDS = 4
 SUBSUMED_PERCENT = 80
 # Words counted together in a task before their stripes are handed on.
 CHUNK_WORDS = 4_000_000
+# Slices of the stripe of the empty prefix; a sixteenth of them for one word, and so on.
+SLICES = 256
 # Bits of the table of frequent hashes that every task gets: 16 MB, whatever the corpus.
 FILTER_BITS = 1 << 27
 
@@ -120,7 +122,7 @@ def _frequent_hashes(texts: DataFrame, tables: list[np.ndarray], sizes: list[int
             blocks, first = np.unique(places >> np.uint64(16), return_index=True)
             n = np.minimum(n, most).astype("<u2")
             rows = []
-            for start, end in zip(first, [*first[1:], len(places)], strict=True):
+            for start, end in zip(first, np.append(first, len(places))[1:], strict=True):
                 steps = np.diff(places[start:end] & np.uint64(0xFFFF), prepend=np.uint64(0)).astype("<u2")
                 rows.append(np.stack([steps, n[start:end]]).view(np.uint8).reshape(2, -1, 2).transpose(0, 2, 1).tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int32)), pa.array(rows, pa.binary())], ["block", "filled"])
@@ -170,19 +172,38 @@ def count_stripes(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
                 # A phrase is the number of its prefix and that of its last word.
                 phrases, which, n = np.unique(number[places] * len(words) + ids[places + size - 1],
                                               return_inverse=True, return_counts=True)
-                before, after = prefixes.take(phrases // len(words)), names.take(phrases % len(words))
-                yield entries(lang, before, after, n)
+                before, last = phrases // len(words), phrases % len(words)
+                yield from stripe_rows(lang, prefixes, before, names, last, n, max(1, SLICES >> 4 * (size - 1)))
                 if size == 1:
-                    yield entries(lang, prefixes, pa.nulls(1, pa.string()), np.array([np.count_nonzero(ids)]))
-                prefixes = after if size == 1 else pc.binary_join_element_wise(before, after, " ")
+                    total = np.array([np.count_nonzero(ids)])
+                    yield stripe_batch(lang, prefixes, [-1], [0, 1], pa.nulls(1, pa.string()), total)
+                after = names.take(last)
+                prefixes = after if size == 1 else pc.binary_join_element_wise(prefixes.take(before), after, " ")
                 number[places] = which
 
-    def entries(lang: str, prefix: pa.Array, following: pa.Array, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), prefix, following, pa.array(n.astype(np.int64))],
-                                          ["lang", "prefix", "next", "n"])
-
-    merged = (texts.mapInArrow(stripes, "lang string, prefix string, next string, n long")
-              .groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n")))
+    def stripe_rows(lang, prefixes, before, names, last, n, slices_each) -> Iterator[pa.RecordBatch]:
+        if not len(n):
+            return
+        part = np.fromiter((zlib.crc32(w) for w in names.take(last).cast(pa.binary()).to_pylist()), np.int64, len(n)) % slices_each \
+            if slices_each > 1 else np.zeros(len(n), np.int64)
+        stripe = before * slices_each + part
+        order = np.argsort(stripe, kind="stable")
+        keys, first = np.unique(stripe[order], return_index=True)
+        yield stripe_batch(lang, prefixes.take(keys // slices_each), keys % slices_each, np.append(first, len(n)),
+                           names.take(last[order]), n[order])
+
+    def stripe_batch(lang, prefix, part, offsets, following, n) -> pa.RecordBatch:
+        offsets = pa.array(offsets, pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(prefix), pa.string()), prefix, pa.array(part, pa.int32()),
+             pa.ListArray.from_arrays(offsets, following), pa.ListArray.from_arrays(offsets, pa.array(n, pa.int64()))],
+            ["lang", "prefix", "slice", "next", "n"])
+
+    key = ["lang", "prefix", "slice"]
+    entries = (texts.mapInArrow(stripes, "lang string, prefix string, slice int, next array<string>, n array<long>")
+               .repartition(*key).select(*key, F.inline(F.arrays_zip("next", "n"))))
+    # The stripes lie where their entries are added up, so these are not dealt again.
+    merged = entries.groupBy(*key, "next").agg(F.sum("n").alias("n")).drop("slice")
     return merged.where((F.col("n") >= min_count) | F.col("next").isNull())
 
 
