@@ -18,7 +18,7 @@ def distinct_places(usage: DataFrame) -> DataFrame:
     return usage.select("provincia", "municipio").distinct()
 
 
-def _fold_both(places: DataFrame, gaz: DataFrame) -> tuple[DataFrame, DataFrame]:
+def fold_both(places: DataFrame, gaz: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Unicode-fold place and gazetteer names through one broadcast map.
 
     The places feed both the name map and the join, so they are kept after the
@@ -50,7 +50,7 @@ def place_matches(places: DataFrame, pages: DataFrame, require_centroid: bool =
     gaz = gazetteer_entries(pages)
     if require_centroid:
         gaz = gaz.where(F.col("centroide_lat").isNotNull() & F.col("centroide_lon").isNotNull())
-    p, g = _fold_both(places, gaz)
+    p, g = fold_both(places, gaz)
     g = bounded_broadcast(g.select(
         "__pk", "__mk", "id", "nombre", "provincia_nombre",
         F.col("centroide_lat").alias("lat"), F.col("centroide_lon").alias("lon"),
