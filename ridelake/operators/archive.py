@@ -16,10 +16,15 @@ from ridelake.sources.versions import VersionedTable
 ARCHIVE_MEASURES = ["temperature_2m_max", "temperature_2m_min", "precipitation_sum", "windspeed_10m_max"]
 
 
-def archive_days(archive: DataFrame, start: dt.date, end: dt.date, timezone: str) -> DataFrame:
-    """The latest record of each point and day from ``start`` to ``end``, both included."""
+def archive_days(archive: DataFrame, start: dt.date, end: dt.date, timezone: str, places: DataFrame | None = None) -> DataFrame:
+    """The latest record of each point and day from ``start`` to ``end``, both included.
+
+    With ``places`` (``lat``, ``lon``) only their points are read further than that.
+    """
     # The range on the day's text is what reaches the files.
     rows = archive.where((F.col("timezone") == timezone) & F.col("fecha").between(start.isoformat(), end.isoformat()))
+    if places is not None:
+        rows = rows.join(bounded_broadcast(places.select("lat", "lon").distinct()), ["lat", "lon"], "left_semi")
     latest = F.max(F.struct("loaded_at", "record_id", *ARCHIVE_MEASURES)).alias("latest")
     return rows.groupBy("lat", "lon", parse_day("fecha").alias("fecha")).agg(latest).where("fecha IS NOT NULL").select(
         "lat", "lon", "fecha", *[F.col(f"latest.{c}").alias(m) for c, m in zip(ARCHIVE_MEASURES, MEASURES, strict=True)])
@@ -69,6 +74,13 @@ def response_observations(responses: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("observed_at"), F.lit(True).alias("from_response"), F.col("request_id").alias("source_id"), "position"))
 
 
+def latest_observations(observations: DataFrame) -> DataFrame:
+    """Each point, time zone and day with its latest observation, taken as a whole."""
+    rank = ["observed_at", "from_response", "source_id", "position"]
+    latest = observations.groupBy(*SERIES_DAY).agg(F.max(F.struct(*rank, *MEASURES)).alias("latest"))
+    return latest.select(*SERIES_DAY, "latest.*")
+
+
 class WeatherArchive:
     """A daily weather archive in monthly parts that new observations are merged into.
 
@@ -85,10 +97,7 @@ class WeatherArchive:
         months = [r[0] for r in observations.select(self.table.part).distinct().collect()]
         if not months:
             return
-        both = observations.unionByName(self.table.read(months))
-        rank = ["observed_at", "from_response", "source_id", "position"]
-        latest = both.groupBy(*SERIES_DAY).agg(F.max(F.struct(*rank, *MEASURES)).alias("latest"))
-        self.table.publish(latest.select(*SERIES_DAY, "latest.*"))
+        self.table.publish(latest_observations(observations.unionByName(self.table.read(months))))
 
     def days(self) -> DataFrame:
         """The current archive, one row for each point, time zone and day."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +42,11 @@ def usage_extract(raw: DataFrame) -> DataFrame:
     )
 
 
+def usage_of_day(raw: DataFrame, day: dt.date) -> DataFrame:
+    """Clean usage of one day; the files are filtered by the day's text before anything is parsed."""
+    return usage_extract(raw.where(F.col("dia_transporte") == day.isoformat()))
+
+
 def holidays_extract(holidays: DataFrame, date_col: str = "fecha") -> DataFrame:
     """Holiday calendar as (date, tipo, nombre); invalid dates become null."""
     require_columns(holidays, ["fecha", "tipo", "nombre"])

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ridelake import sql_reference as sql
 from ridelake.config import work_dir
@@ -13,7 +14,9 @@ from ridelake.operators import quality as Q
 from ridelake.operators.clean import current_usage, usage_extract
 from ridelake.operators.gazetteer import duplicate_names
 from ridelake.operators.names import with_folds
+from ridelake.operators.profiles import ReleaseProfiles
 from ridelake.operators.sizing import bounded_broadcast
+from ridelake.operators.statistics import column_statistics as exact_statistics
 from ridelake.operators.weather import decode_weather
 from ridelake.sources.tables import Inputs
 
@@ -26,6 +29,23 @@ def usage_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return Q.quality_report(src.usage_raw, src.gazetteer_pages)
 
 
+def column_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Exact statistics of every numeric column of the two largest raw tables."""
+    reports = []
+    for name in ("usage_raw", "weather_archive"):
+        table = getattr(Inputs(spark, root), name)
+        numeric = [f.name for f in table.schema if isinstance(f.dataType, NumericType)]
+        reports.append(exact_statistics(table, numeric).select(F.lit(name).alias("table_name"), "*"))
+    return reports[0].union(reports[1])
+
+
+def release_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Store a profile of each release and show, for each, the state of all data up to it."""
+    profiles = ReleaseProfiles(spark, work_dir(spark, "profiles"))
+    profiles.add(Inputs(spark, root).usage_raw)
+    return profiles.running()
+
+
 def usage_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     return Q.duplicate_rows(Inputs(spark, root).usage_raw)
 
@@ -248,3 +268,12 @@ FROM clean_usage u WHERE EXISTS (
   AND {f('w.municipio')} = {f('u.municipio')})"""
     for name, f in (("unicode", sql.ufold), ("spanish", sql.spanishfold), ("sql", sql.sqlfold))
 )
+
+COLUMN_STATISTICS_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{c}' AS column_name, count({c}) AS n, avg({c}) AS mean, stddev_samp({c}) AS std,
+    min({c})::DOUBLE AS min, quantile_cont({c}, 0.25)::DOUBLE AS q25, quantile_cont({c}, 0.5)::DOUBLE AS q50,
+    quantile_cont({c}, 0.75)::DOUBLE AS q75, max({c})::DOUBLE AS max FROM {table}"""
+    for table, columns in {
+        "usage_raw": ["cantidad"],
+        "weather_archive": ["record_id", "lat", "lon", "temperature_2m_max", "temperature_2m_min", "precipitation_sum",
+                            "windspeed_10m_max"]}.items() for c in columns)

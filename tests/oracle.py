@@ -57,3 +57,9 @@ def assert_matches_sql(df, sql: str, root: str, columns: list[str] | None = None
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     diffs = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diffs, f"{len(diffs)} differing rows, first: {diffs[:3]}"
+
+
+def formatted_plan(df) -> str:
+    """The physical plan with the filters and columns that reach the files."""
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)

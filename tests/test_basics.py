@@ -1,8 +1,10 @@
 import pytest
 
+from ridelake.operators.clean import usage_of_day
 from ridelake.plans import basics as P
 from ridelake.plans import single_day as S
-from tests.oracle import assert_matches_sql
+from ridelake.sources.tables import Inputs
+from tests.oracle import assert_matches_sql, formatted_plan
 
 CASES = [
     "usage_extract", "holidays_extract", "gazetteer_harvest", "geocode_places", "geocode_places_folded",
@@ -41,3 +43,9 @@ def test_sample_keys_are_distinct_pairs_of_each_side(spark, sf001):
         keys = [(r.provincia, r.municipio) for r in rows if r.side == side]
         assert len(keys) == 10 and len(set(keys)) == 10
     assert rows == P.sample_keys(spark, sf001).collect()
+
+
+def test_single_day_place_join_matches_reference_sql_and_reads_one_day(spark, sf001):
+    assert_matches_sql(S.single_day_place_join(spark, sf001), S.SINGLE_DAY_PLACE_JOIN_SQL, sf001)
+    plan = formatted_plan(usage_of_day(Inputs(spark, sf001).usage_raw, S.DAY))
+    assert "EqualTo(dia_transporte,2024-01-15)" in plan
