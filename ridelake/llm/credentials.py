@@ -35,6 +35,8 @@ PART = re.compile(r"[^.]+")
 
 # The automata are inferred from at most so many examples of each kind.
 EXAMPLES = 400
+# Longer credentials are not learned from; signed web tokens take several hundred characters.
+LONGEST_EXAMPLE = 2_048
 MERGE_CONFIDENCE = 0.05
 # A candidate must be as likely, per character, as all but this share of the examples.
 UNLIKELY_EXAMPLES = 0.02
@@ -184,13 +186,16 @@ def redact(text: str, spans: list[Span], mask: str = "[SECRET]") -> str:
     return "".join([*out, text[end:]])
 
 
-def learn_formats(docs: DataFrame, examples: int = EXAMPLES) -> Formats:
-    """Infer formats from a random sample of at most ``examples`` distinct credentials of each kind."""
+def learn_formats(docs: DataFrame, examples: int = EXAMPLES, longest: int = LONGEST_EXAMPLE) -> Formats:
+    """Infer formats from a random sample of at most ``examples`` distinct credentials of each kind.
+
+    Credentials of more than ``longest`` characters are found by their pattern but not learned from.
+    """
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = {(kind, value) for text in batch["text"].to_pylist() for _, _, kind, value in pattern_spans(text or "")
-                     if len(value) <= 256}
+                     if len(value) <= longest}
             columns = list(zip(*found, strict=True)) or [[], []]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["kind", "value"])
 

@@ -1,8 +1,7 @@
-"""Near-duplicate embeddings by sorted random-projection passes.
+"""Near-duplicate embeddings by repeated random projections.
 
-Each pass hashes a vector to the signs of random projections and sorts all vectors
-by that hash.  Vectors that share a hash form a bucket and are compared with each
-other.  Where a bucket holds more than a window of them, as in a crowd of vectors that
+Each pass hashes a vector to the signs of random projections.  Vectors that share a
+hash form a bucket and are compared with each other.  Where a bucket holds more than a window of them, as in a crowd of vectors that
 point much the same way, its mean is subtracted and the bucket is projected again.
 
 Two similar vectors part at each bit with a chance that follows from their distance to
@@ -187,7 +186,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, p
     same component, ``component_id`` is the smallest ``vec_id`` that links lead to, and
     ``kept`` marks the row to keep of each component.  A vector that is null, empty, zero
     or holds a null or non-finite component links with nothing; vectors of different
-    lengths never link.  Other columns are ignored.
+    lengths never link.  Every row is a vector of its own, also without a ``vec_id`` or with
+    one that others have; a component without any id has none.  Other columns are ignored.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
     usable = (F.exists("embedding", lambda x: x != 0)
@@ -195,17 +195,20 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, p
     rows = rows.withColumn("usable", F.coalesce(usable, F.lit(False)))
     # Copies of a vector are compared once, whatever their number.
     distinct = rows.where("usable").groupBy("embedding").agg(
-        F.min("vec_id").alias("node"), F.count("*").alias("copies")).withColumn("dims", F.size("embedding")).checkpoint()
+        F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).select(
+        "*", F.monotonically_increasing_id().alias("node"), F.size("embedding").alias("dims")).checkpoint()
     edges = _similar(distinct, min_cosine, passes, window).checkpoint()
     linked = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
     components = connected_components(linked, edges).checkpoint()
     near = _count_links(distinct.join(components, "node"), min_cosine, slice_rows)
-    found = (distinct.join(components, "node", "left").join(near, "node", "left")
-             .select("embedding", F.coalesce("component", "node").alias("found_component"),
+    smallest = distinct.join(components, "node").groupBy("component").agg(F.min("first_id").alias("smallest_id"))
+    labels = components.join(smallest, "component").select("node", "smallest_id")
+    found = (distinct.join(labels, "node", "left").join(near, "node", "left")
+             .select("embedding", F.coalesce("smallest_id", "first_id").alias("found_component"),
                      F.coalesce("near", "copies").alias("near")))
     # Rows that cannot link have no partner to look for; a null key keeps them out of the join.
     keyed = rows.select("vec_id", F.when(F.col("usable"), F.col("embedding")).alias("embedding"))
     component = F.coalesce("found_component", "vec_id")
     return keyed.join(found, "embedding", "left").select(
         "vec_id", F.coalesce(F.col("near") - 1, F.lit(0)).alias("n_links"), component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"))
+        F.col("vec_id").eqNullSafe(component).alias("kept"))

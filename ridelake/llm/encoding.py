@@ -60,10 +60,20 @@ class WordCache:
         """Encode the new words of many texts in one call, which is faster than text by text."""
         if len(self._after_space) > self._size:
             self._after_space.clear()
-        known = self._after_space
-        new = list({w for text in texts for w in text.split(" ")[1:] if w not in known and _opens_word(w)})
+        known, seen = self._after_space, set()
+        for text in texts:
+            seen.update(text.split(" ")[1:])
+        new = list(filter(_opens_word, seen.difference(known)))
         known.update(zip(new, self._encode_words([" " + w for w in new]) if new else [], strict=True))
 
+    def joined(self, text: str) -> bytes:
+        """The encoded words of ``text`` in one value."""
+        first, *rest = text.split(" ")
+        try:
+            return self._at_start[first] + b"".join(map(self._after_space.__getitem__, rest))
+        except KeyError:
+            return b"".join(self(text))
+
     def __call__(self, text: str) -> list[bytes]:
         """The encoded words of ``text``, in order."""
         first, *rest = text.split(" ")
@@ -90,6 +100,23 @@ def text_encoder(path: str) -> Callable[[str], np.ndarray]:
     ``path`` names a byte-level BPE file of that library.  Strings that look like
     special tokens are ordinary text.  Null counts as the empty text.
     """
+    words_of = _words_encoder(path)
+    return lambda text: np.frombuffer(words_of.joined(text or ""), "<u4")
+
+
+def encode_all(path: str, texts: list[str | None], end_id: int) -> list[bytes]:
+    """Like :func:`text_encoder` for many texts at once, which takes less time.
+
+    Each text's ids, then ``end_id``, are little-endian 32-bit integers.
+    """
+    words_of, end = _words_encoder(path), end_id.to_bytes(4, "little")
+    texts = [text or "" for text in texts]
+    words_of.learn(texts)
+    return [words_of.joined(text) + end for text in texts]
+
+
+@lru_cache(maxsize=2)
+def _words_encoder(path: str) -> WordCache:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use every core
     from tokenizers import Tokenizer
 
@@ -112,8 +139,7 @@ def text_encoder(path: str) -> Callable[[str], np.ndarray]:
         raw = ids.tobytes()
         return [raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)], strict=True)]
 
-    words_of = WordCache(encode_words)
-    return lambda text: np.frombuffer(b"".join(words_of(text or "")), "<u4")
+    return WordCache(encode_words)
 
 
 @lru_cache(maxsize=2)

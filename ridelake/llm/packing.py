@@ -3,8 +3,9 @@
 A document longer than a sequence fills whole sequences by itself; what is left
 of it is packed first-fit decreasing.  The bins of a group stand in a tournament
 tree of free space, so the first bin that fits is found in logarithmic time.
-Groups are random and of bounded size: they are packed independently, in
-parallel, and no source or length dominates one of them.
+Groups are random and hold a bounded number of pieces, however long the documents
+are: they are packed independently, in parallel, and no source, length or text that
+is often repeated dominates one of them.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.batches import slices
-from ridelake.llm.encoding import text_encoder
+from ridelake.llm.encoding import encode_all
 
 SEQUENCE_TOKENS = 1024
-GROUP_DOCUMENTS = 8_192
+GROUP_PIECES = 8_192
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,15 +61,14 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: int
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = text_encoder(tokenizer_path)
         for batch in slices(batches):
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = np.append(ids_of(text), np.uint32(end_id)).astype("<u4")
-                for start in range(0, len(ids), length):
-                    piece = ids[start : start + length]
-                    row = (doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids))
-                    rows.append((*row, piece.astype(np.int32)) if with_ids else row)
+            texts = encode_all(tokenizer_path, batch["text"].to_pylist(), end_id)
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), texts, strict=True):
+                for start in range(0, len(ids), 4 * length):
+                    piece = ids[start : start + 4 * length]
+                    row = (doc_id, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
+                    rows.append((*row, np.frombuffer(piece, "<i4")) if with_ids else row)
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids
@@ -77,15 +77,20 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: int
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
-def pack_pieces(pieces: DataFrame, documents: int, capacity: int = SEQUENCE_TOKENS,
-                group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
+def most_pieces(docs: DataFrame, length: int = SEQUENCE_TOKENS) -> int:
+    """At most so many pieces come from the documents: no token is shorter than a byte."""
+    return docs.agg(F.sum(F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / length) + 1)).first()[0] or 0
+
+
+def pack_pieces(pieces: DataFrame, expected: int, capacity: int = SEQUENCE_TOKENS,
+                group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every piece; the pieces of a sequence leave no gap.
 
-    ``documents`` is the number of documents the pieces come from and sets how many
-    random groups there are.  ``length`` is between 1 and ``capacity``; all other
-    columns pass through.
+    ``expected`` is the number of pieces, or a bound such as :func:`most_pieces`, and sets how
+    many random groups there are.  ``length`` is between 1 and ``capacity``; all other columns
+    pass through.
     """
-    groups = max(1, -(-documents // group_documents))
+    groups = max(1, -(-expected // group_pieces))
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
@@ -95,5 +100,5 @@ def pack_pieces(pieces: DataFrame, documents: int, capacity: int = SEQUENCE_TOKE
                 .append_column("offset", pa.array(offsets)))
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    grouped = pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
+    grouped = pieces.withColumn("packing_group", F.floor(F.rand(seed=0) * groups))
     return grouped.groupBy("packing_group").applyInArrow(pack, f"{columns}, sequence_id long, offset long")

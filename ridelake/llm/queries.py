@@ -17,7 +17,7 @@ from ridelake.llm.decontamination import covered_words, find_test_items
 from ridelake.llm.embedding_dedup import near_duplicate_vectors
 from ridelake.llm.encoding import tokenizer_file
 from ridelake.llm.language import identify_languages, learn_languages
-from ridelake.llm.packing import cut_documents, pack_pieces
+from ridelake.llm.packing import cut_documents, most_pieces, pack_pieces
 from ridelake.llm.quality_rules import judge
 from ridelake.llm.simhash import near_duplicate_groups
 from ridelake.llm.token_counts import count_section_tokens
@@ -49,7 +49,7 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack every document's tokens into sequences of 1,024."""
     docs = _table(spark, root, "documents")
-    return pack_pieces(cut_documents(docs, tokenizer_file(BYTE_BPE), end_id=0, with_ids=False), docs.count())
+    return pack_pieces(cut_documents(docs, tokenizer_file(BYTE_BPE), end_id=0, with_ids=False), most_pieces(docs))
 
 
 def embedding_groups(spark: SparkSession, root: str) -> DataFrame:

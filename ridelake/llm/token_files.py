@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.batches import slices
-from ridelake.llm.encoding import text_encoder
+from ridelake.llm.encoding import encode_all
 
 STRIPE_BYTES = 64 << 20
 INDEX_STRIDE_ROWS = 1_000
@@ -30,19 +30,19 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     A file row holds ``doc_id``, ``ids`` (the text's ids, then ``end_id``),
     ``n_tokens``, ``part`` (the file's number in id order) and ``part_start`` (ids
-    before the document in its file).  A null text counts as empty and gives only
+    before the document in its file).  Beside the files lie their totals.  A null text counts as empty and gives only
     ``end_id``; rows without a ``doc_id`` come first, repeated rows are all kept.
     Other columns are ignored.
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, part, start = text_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        part, start = TaskContext.get().partitionId(), 0
         for batch in slices(batches):
-            ids = [np.append(ids_of(text), np.uint32(end_id)) for text in batch["text"].to_pylist()]
-            lengths = np.array([len(x) for x in ids], np.int64)
+            ids = encode_all(tokenizer_path, batch["text"].to_pylist(), end_id)
+            lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             ends = np.cumsum(lengths)
             offsets = np.concatenate([[0], ends]).astype(np.int32)
-            values = pa.array(np.concatenate(ids).astype(np.int32))
+            values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"],
                 "ids": pa.ListArray.from_arrays(pa.array(offsets), values),
@@ -61,7 +61,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
      .option("orc.row.index.stride", INDEX_STRIDE_ROWS)
      .option("orc.bloom.filter.columns", "doc_id")
      .option("orc.bloom.filter.fpp", BLOOM_FALSE_POSITIVES)
-     .orc(folder))
+     .option("compression", "snappy")  # ids are run-length encoded already
+     .orc(f"{folder}/tokens"))
+    # One row for each file, so a look-up need not read the files before its own.
+    (docs.sparkSession.read.orc(f"{folder}/tokens").groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
+     .coalesce(1).write.parquet(f"{folder}/totals"))
 
 
 def read_token_files(spark: SparkSession, folder: str, doc_ids: list[int] | None = None) -> DataFrame:
@@ -70,8 +74,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: list[int] | None
     With ``doc_ids`` only those documents are read: the filter reaches the files,
     where row indexes and Bloom filters rule out stripes.
     """
-    files = spark.read.orc(folder)
-    totals = files.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
+    files, totals = spark.read.orc(f"{folder}/tokens"), spark.read.parquet(f"{folder}/totals")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per file, so neither the window nor the broadcast grows with the rows.
     starts = totals.select("part", F.coalesce(F.sum("part_tokens").over(before), F.lit(0)).alias("before_part"))

@@ -15,6 +15,7 @@ import corpus_pipeline
 from ridelake.llm import chat, credentials, embedding_dedup, language, packing, quality_rules, simhash, token_counts, token_files, tree_bpe
 from ridelake.llm.encoding import text_encoder, tokenizer_file
 from tests.conftest import spark
+from tests.oracle import formatted_plan
 
 BYTE_BPE = tokenizer_file("byte_bpe_50k.json")
 RANKS = tokenizer_file("byte_bpe_multi_50k.tiktoken")
@@ -71,19 +72,34 @@ def test_token_files_hold_every_document_in_order(spark, docs):
         ids = np.array([*_ids(TEXTS[i]), 2], "<u4")
         assert (row.doc_id, row.start, row.n_tokens, row.ids_crc32) == (i, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
-    (one,) = token_files.read_token_files(spark, folder, [3]).collect()
-    assert one.ids == [*_ids("a"), 2]
+    one = token_files.read_token_files(spark, folder, [3])
+    assert one.first().ids == [*_ids("a"), 2]
+    # A look-up reads the token files once, with its filter.
+    _, *filters = formatted_plan(one).split("PushedFilters: ")
+    assert any("doc_id" in f.splitlines()[0] for f in filters) and formatted_plan(one).count("/tokens") == 1
 
 
 def test_packing_places_every_id_once_without_gaps(docs):
     pieces = packing.cut_documents(docs.dropDuplicates(["doc_id"]), BYTE_BPE, end_id=0, length=64)
-    rows = packing.pack_pieces(pieces, len(TEXTS), capacity=64, group_documents=4).toPandas()
+    rows = packing.pack_pieces(pieces, packing.most_pieces(docs, 64), capacity=64, group_pieces=16).toPandas()
     for i, own in rows.sort_values("start").groupby("doc_id"):
         assert np.concatenate(own["ids"].to_list()).tolist() == [*_ids(TEXTS[i]), 0]
     for _, own in rows.sort_values("offset").groupby("sequence_id"):
         assert (own["offset"] == own["length"].cumsum() - own["length"]).all() and own["length"].sum() <= 64
 
 
+def test_groups_stay_small_with_very_long_and_with_equal_documents(spark):
+    texts = [" a" * 40_000] * 3 + ["same text"] * 3_000  # without ids, so no column tells the copies apart
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string").repartition(4)
+    pieces = packing.cut_documents(docs, BYTE_BPE, end_id=0, length=64, with_ids=False)
+    expected = packing.most_pieces(docs, 64)
+    assert pieces.count() <= expected
+    groups = -(-expected // 500)
+    packed = packing.pack_pieces(pieces, expected, capacity=64, group_pieces=500).toPandas()
+    sizes = (packed["sequence_id"] % groups).value_counts()
+    assert len(packed) == pieces.count() and len(sizes) == groups and sizes.max() < 800
+
+
 def test_first_fit_decreasing_takes_the_first_bin_with_room():
     bins, offsets = packing.first_fit_decreasing(np.array([5, 7, 3, 2, 5]), 10)
     assert bins.tolist() == [1, 0, 0, 2, 1] and offsets.tolist() == [0, 0, 7, 0, 5]
@@ -148,6 +164,14 @@ def test_embedding_links_equal_all_pairs(spark):
     assert all(got[1000 + i].n_links == 0 and got[1000 + i].kept for i in range(len(bad)))
 
 
+def test_vectors_without_an_id_or_with_the_same_one_stay_apart(spark):
+    far, near = [1.0, 0.0], [0.99, 0.01]
+    rows = [(None, far), (None, near), (7, [0.0, 1.0]), (7, [0.0, -1.0]), (7, [-1.0, 0.0]), (9, far)]
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id, r.kept) for r in found) == [
+        (0, 2, 9, False), (0, 2, 9, False), (7, 0, 7, True), (7, 0, 7, True), (7, 0, 7, True), (9, 2, 9, True)]
+
+
 def test_embedding_pairs_are_found_in_a_crowd_larger_than_any_window(spark):
     rng = np.random.default_rng(3)
     unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
@@ -193,6 +217,13 @@ def test_secrets_are_found_by_pattern_and_by_learned_format(spark):
     assert credentials.redact("a token=abcdef b", credentials.secret_spans("a token=abcdef b", formats)) == "a [SECRET] b"
 
 
+def test_a_kind_with_only_long_secrets_is_learned(spark):
+    rng = np.random.default_rng(5)  # made-up keys, longer than most
+    keys = ["AKIA" + "".join(rng.choice(list("ABCDEFGHJKLMNPQRSTUVWXYZ0123456789"), 400)) for _ in range(30)]
+    docs = spark.createDataFrame([(i, f"key {k} end") for i, k in enumerate(keys)], "doc_id long, text string")
+    assert credentials.learn_formats(docs).fits(keys[0]) and not credentials.learn_formats(docs, longest=100).fits(keys[0])
+
+
 def test_learned_formats_are_found_after_names_in_short_and_with_dots():
     # Made-up credentials.
     digests = [hashlib.sha256(str(i).encode()).hexdigest().upper() for i in range(400)]
