@@ -13,7 +13,7 @@ from ridelake.config import ensure_checkpoint_dir, work_dir
 from ridelake.llm.credentials import learn_formats, redact_secrets
 from ridelake.llm.encoding import tokenizer_file
 from ridelake.llm.language import UNDETERMINED, identify_languages, learn_languages
-from ridelake.llm.packing import cut_documents, pack_pieces
+from ridelake.llm.packing import cut_documents, most_pieces, pack_pieces
 from ridelake.llm.quality_rules import keep_passing
 from ridelake.llm.queries import BYTE_BPE
 from ridelake.llm.simhash import keep_one_of_each_group
@@ -53,7 +53,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' token ids in pieces, each with its place in a training sequence."""
-    return pack_pieces(cut_documents(docs, tokenizer_file(BYTE_BPE), end_id=0), docs.count())
+    return pack_pieces(cut_documents(docs, tokenizer_file(BYTE_BPE), end_id=0), most_pieces(docs))
 
 
 STAGES = [
