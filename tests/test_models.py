@@ -37,6 +37,9 @@ def test_sensitivity_recovers_known_effects(spark):
     r = M.weather_sensitivity(days).collect()[0]
     assert abs(r.rain_effect + 0.2) < 0.03 and abs(r.heat_effect + 0.1) < 0.03
     assert abs(r.wind_effect_per_10kmh) < 0.02
+    # The same days are too few for a group if more are asked for.
+    (few,) = M.weather_sensitivity(days, min_days=r.days + 1).collect()
+    assert few.days == r.days and few.rain_effect is few.holiday_effect is few.r2 is None
 
 
 def test_sensitivity_query_equals_direct_least_squares(spark, sf001):
@@ -58,7 +61,7 @@ def test_sensitivity_query_equals_direct_least_squares(spark, sf001):
     checked = compared = 0
     for key, rs in groups.items():
         if len(rs) < 30:
-            assert key not in out
+            assert out.pop(key).rain_effect is None
             continue
         x = np.array([[1.0, float(r.precip >= 1.0), float(r.tmax >= 30.0), r.viento / 10.0, r.holiday] for r in rs])
         t = np.array([math.log(r.y / r.baseline) for r in rs])
