@@ -176,7 +176,7 @@ def count_stripes(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
                 yield from stripe_rows(lang, prefixes, before, names, last, n, max(1, SLICES >> 4 * (size - 1)))
                 if size == 1:
                     total = np.array([np.count_nonzero(ids)])
-                    yield stripe_batch(lang, prefixes, [-1], [0, 1], pa.nulls(1, pa.string()), total)
+                    yield stripe_batch(lang, prefixes, [-1], [0, 1], pa.array([""]), total)
                 after = names.take(last)
                 prefixes = after if size == 1 else pc.binary_join_element_wise(prefixes.take(before), after, " ")
                 number[places] = which
@@ -196,14 +196,15 @@ def count_stripes(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
         offsets = pa.array(offsets, pa.int32())
         return pa.RecordBatch.from_arrays(
             [pa.array([lang] * len(prefix), pa.string()), prefix, pa.array(part, pa.int32()),
-             pa.ListArray.from_arrays(offsets, following), pa.ListArray.from_arrays(offsets, pa.array(n, pa.int64()))],
+             pc.binary_join(pa.ListArray.from_arrays(offsets, following), " "), pa.ListArray.from_arrays(offsets, pa.array(n, pa.int32()))],
             ["lang", "prefix", "slice", "next", "n"])
 
     key = ["lang", "prefix", "slice"]
-    entries = (texts.mapInArrow(stripes, "lang string, prefix string, slice int, next array<string>, n array<long>")
-               .repartition(*key).select(*key, F.inline(F.arrays_zip("next", "n"))))
+    # The next words of a stripe travel as one string, which is shorter than an array.
+    entries = (texts.mapInArrow(stripes, "lang string, prefix string, slice int, next string, n array<int>")
+               .repartition(*key).withColumn("next", F.split("next", " ")).select(*key, F.inline(F.arrays_zip("next", "n"))))
     # The stripes lie where their entries are added up, so these are not dealt again.
-    merged = entries.groupBy(*key, "next").agg(F.sum("n").alias("n")).drop("slice")
+    merged = entries.groupBy(*key, F.nullif("next", F.lit("")).alias("next")).agg(F.sum("n").alias("n")).drop("slice")
     return merged.where((F.col("n") >= min_count) | F.col("next").isNull())
 
 
