@@ -15,10 +15,6 @@ from ridelake.operators.sizing import bounded_broadcast
 from ridelake.operators.weather import _arrays, decoded_days, distinct_responses
 from ridelake.schemas import USAGE_KEY
 
-QUALITY_CHECKS = [
-    "bad_date", "null_place", "placeholder_place", "null_cantidad",
-    "negative_cantidad", "zero_cantidad", "repeated_row", "unmatched_place",
-]
 PLACEHOLDERS = ["SN", "SD"]
 
 
@@ -35,32 +31,28 @@ def _row_checks() -> dict[str, F.Column]:
 
 
 def identical_groups(raw: DataFrame) -> DataFrame:
-    """Groups of rows equal in every column (null equal to null), with sizes."""
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Groups of two or more rows equal in every column (null equal to null), with sizes.
+
+    Only a hash of each row is shuffled; whole rows are compared just where a hash occurs again.
+    """
+    row = F.xxhash64(*raw.columns)
+    again = raw.groupBy(row.alias("__row")).count().where("count > 1").select("__row")
+    suspects = raw.withColumn("__row", row).join(bounded_broadcast(again), "__row", "left_semi")
+    return suspects.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
 
 
 def quality_report(raw: DataFrame, pages: DataFrame) -> DataFrame:
     """Rows failing each check, all checks listed.
 
-    Every check depends only on a row's own values, so one grouped pass over
-    identical rows (partially aggregated before the shuffle) yields all eight
-    counts: per-row checks weight each group by its size, repeats count the
-    copies beyond the first, and the unmatched check probes the broadcast set
-    of unmatched places.
+    The checks that look at one row are counted in a single pass without a shuffle, which also
+    probes the set of unmatched places.  Repeats count the copies beyond the first.
     """
-    groups = identical_groups(raw)
     bad = unmatched_places(raw, pages).where(F.col("provincia").isNotNull() & F.col("municipio").isNotNull())
-    bad = bounded_broadcast(bad.select(F.col("provincia").alias("__up"), F.col("municipio").alias("__um"),
-                                       F.lit(True).alias("__unmatched")))
-    g = groups.join(bad, (groups["provincia"] == bad["__up"]) & (groups["municipio"] == bad["__um"]), "left")
-    checks = _row_checks()
-    aggs = [F.sum(F.when(cond, F.col("copies")).otherwise(0)).alias(name) for name, cond in checks.items()]
-    aggs.append(F.sum(F.col("copies") - 1).alias("repeated_row"))
-    aggs.append(F.sum(F.when(F.col("__unmatched"), F.col("copies")).otherwise(0)).alias("unmatched_place"))
-    counts = g.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("rows"))
-            for c in QUALITY_CHECKS]
-    return counts.select(F.inline(F.array(*rows)))
+    bad = bounded_broadcast(bad.select("provincia", "municipio", F.lit(True).alias("__unmatched")))
+    checks = {**_row_checks(), "unmatched_place": F.coalesce("__unmatched", F.lit(False))}
+    counts = raw.join(bad, ["provincia", "municipio"], "left").agg(*[F.count_if(c).alias(name) for name, c in checks.items()])
+    repeats = identical_groups(raw).agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("rows"))
+    return counts.unpivot([], list(checks), "check", "rows").union(repeats.select(F.lit("repeated_row"), "rows"))
 
 
 def quarantine(raw: DataFrame, checks: tuple[str, ...] = ("bad_date", "null_cantidad")) -> DataFrame:
@@ -73,7 +65,7 @@ def quarantine(raw: DataFrame, checks: tuple[str, ...] = ("bad_date", "null_cant
 
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
-    return identical_groups(raw).where(F.col("copies") >= 2)
+    return identical_groups(raw)
 
 
 def preliminary_revisions(raw: DataFrame) -> DataFrame:
