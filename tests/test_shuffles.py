@@ -29,6 +29,15 @@ def _usage(spark):
         row("F", "X", "P", 4, "NO", late, day="2024-02-30")], schemas.USAGE_RAW)
 
 
+def test_rows_of_one_file_are_spread_before_they_meet_every_place(spark):
+    usage = spark.range(1000).select(F.lit("2024-01-15").cast("date").alias("fecha"), F.lit("P").alias("provincia"),
+                                     F.col("id").cast("string").alias("municipio")).coalesce(1)
+    weather = spark.createDataFrame([(dt.date(2024, 1, 15), "P", m, 1.0, 1.0, 1.0, 1.0) for m in "ab"],
+                                    "fecha date, provincia string, municipio string, tmax double, tmin double, precip double, viento double")
+    sizes = date_only_join(usage, weather).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 1 and sum(r["count"] for r in sizes) == 2000 and max(r["count"] for r in sizes) < 1000
+
+
 def test_csv_files_stay_small_enough_for_one_task(spark):
     path = tempfile.mkdtemp(prefix="csv-") + "/c"
     write_csv(spark.range(2 * ROWS_PER_FILE + 1).coalesce(1), path)
