@@ -29,6 +29,10 @@ def _usage(spark):
         row("F", "X", "P", 4, "NO", late, day="2024-02-30")], schemas.USAGE_RAW)
 
 
+def test_one_shuffle_serves_the_value_history(spark):
+    assert formatted_plan(value_history(_usage(spark))).count(") Exchange\n") == 1
+
+
 def test_rows_of_one_file_are_spread_before_they_meet_every_place(spark):
     usage = spark.range(1000).select(F.lit("2024-01-15").cast("date").alias("fecha"), F.lit("P").alias("provincia"),
                                      F.col("id").cast("string").alias("municipio")).coalesce(1)
