@@ -32,7 +32,7 @@ def approx_distinct_lines(usage_raw: DataFrame) -> DataFrame:
 
 
 def approx_trip_quantiles(usage_raw: DataFrame) -> DataFrame:
-    daily = line_days(current_usage(usage_raw), by=["tipo_transporte"]).where(F.col("trips").isNotNull())
+    daily = line_days(current_usage(usage_raw, ["tipo_transporte", "linea"]), by=["tipo_transporte"]).where(F.col("trips").isNotNull())
     q = F.percentile_approx("trips", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     g = daily.groupBy("tipo_transporte").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return g.select("tipo_transporte", "n", *[F.get("q", i).cast("bigint").alias(c)
@@ -40,7 +40,7 @@ def approx_trip_quantiles(usage_raw: DataFrame) -> DataFrame:
 
 
 def approx_top_lines(usage_raw: DataFrame, k: int = 20) -> DataFrame:
-    totals = current_usage(usage_raw).groupBy("linea").agg(F.sum("cantidad").alias("trips"))
+    totals = current_usage(usage_raw, ["linea"]).groupBy("linea").agg(F.sum("cantidad").alias("trips"))
     top = totals.where(F.col("trips").isNotNull()).orderBy(F.col("trips").desc(), F.col("linea")).limit(k)
     return top.select("linea", F.col("trips").cast("double").alias("trips_est"))
 

@@ -38,7 +38,7 @@ def climate_normal_panel(spark: SparkSession, root: str, first_year: int = 2019,
     places = one_per_place(place_matches(distinct_places(src.usage_raw), src.gazetteer_pages).select(
         "provincia", "municipio", "id", "lat", "lon"))
     days = archive_days(src.weather_archive, dt.date.min, dt.date.max, timezone, places).checkpoint()
-    panel = current_usage(src.usage_raw).groupBy("provincia", "municipio", "fecha").agg(F.sum("cantidad").alias("trips"))
+    panel = current_usage(src.usage_raw, ["provincia", "municipio"]).groupBy("provincia", "municipio", "fecha").agg(F.sum("cantidad").alias("trips"))
     return with_normals(panel, places, days, first_year, last_year)
 
 

@@ -23,7 +23,7 @@ FORECAST_END = dt.date(2025, 1, 1)
 def _days(spark: SparkSession, root: str) -> DataFrame:
     src = Inputs(spark, root)
     raw = src.usage_raw
-    return M.line_day_features(current_usage(raw), decode_weather(src.weather_responses), src.holidays,
+    return M.line_day_features(current_usage(raw, ["linea", "tipo_transporte", "provincia", "municipio"]), decode_weather(src.weather_responses), src.holidays,
                                names=raw.select("provincia"))
 
 

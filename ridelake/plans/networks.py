@@ -38,7 +38,7 @@ def place_alias_components(usage_raw: DataFrame, responses: DataFrame) -> DataFr
 def operator_place_networks(usage_raw: DataFrame) -> DataFrame:
     """Places (folded province and municipality) linked when one operator
     company runs in both; each network's smallest place names it."""
-    cur = current_usage(usage_raw)
+    cur = current_usage(usage_raw, ["nombre_empresa", "provincia", "municipio"])
     names = usage_raw.select("provincia").unionAll(usage_raw.select("municipio"))
     cur = with_folds(cur, {"province": "provincia", "muni": "municipio"}, names=names)
     cur = cur.where(F.col("province").isNotNull() & F.col("muni").isNotNull())

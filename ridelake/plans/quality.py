@@ -95,7 +95,7 @@ def unmatched_trip_share(spark: SparkSession, root: str) -> DataFrame:
     so the weather probe runs on a few rows per place and day.
     """
     src = Inputs(spark, root)
-    cur = current_usage(src.usage_raw)
+    cur = current_usage(src.usage_raw, ["provincia", "municipio"])
     days = cur.groupBy("provincia", "municipio", "fecha").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("cantidad").alias("trips"))
     flagged = _flag_matched(days, decode_weather(src.weather_responses), "sql")

@@ -29,6 +29,15 @@ def _usage(spark):
         row("F", "X", "P", 4, "NO", late, day="2024-02-30")], schemas.USAGE_RAW)
 
 
+def test_current_usage_keeps_one_small_row_a_key(spark):
+    current = current_usage(_usage(spark), ["linea"])
+    assert sorted(map(tuple, current.select("linea", "cantidad").collect()), key=str) == [
+        ("A", -3), ("B", 7), ("C", -2**63), ("D", 1), ("D", 2), ("E", None)]
+    plan = formatted_plan(current)
+    assert "SortAggregate" not in plan
+    assert "nombre_empresa" not in plan[plan.index(") Exchange\n"):].split("\n\n")[0]
+
+
 def test_one_shuffle_serves_the_value_history(spark):
     assert formatted_plan(value_history(_usage(spark))).count(") Exchange\n") == 1
 
