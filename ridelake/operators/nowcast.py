@@ -17,10 +17,9 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.dates import parse_day
+from ridelake.operators.clean import dated_revisions, latest_number
 from ridelake.operators.names import with_folds
-from ridelake.operators.runs import latest_count, moment
-from ridelake.schemas import USAGE_KEY
+from ridelake.operators.runs import moment
 
 WEEKS = 4
 # Days this old count as complete when the model is trained.
@@ -34,17 +33,19 @@ def arrival_panel(raw: DataFrame, start: dt.date, end: dt.date, delay_days: int)
     From ``start`` on, every province that had any row published by then has a row each day.
     ``settled`` is the day's total as known when the first estimate is made, for training, and
     ``final`` the total after all releases, for measuring errors only.  Usage is read once for its
-    provinces and once for its counts, and all points in time come from one shuffle by key.
+    provinces and once for its counts, and all points in time come from one shuffle by line.
     """
     published = F.col("published_at")
     lags = [7 * week for week in range(WEEKS + 1)]
     first = moment(dt.datetime.combine(start + dt.timedelta(days=delay_days), dt.time()))
-    counts = raw.withColumn("fecha", parse_day("dia_transporte")).where("fecha IS NOT NULL").groupBy(*USAGE_KEY, "fecha").agg(
-        *[latest_count(published < F.date_add("fecha", lag + delay_days).cast("timestamp_ntz"))["cantidad"].alias(f"after_{lag}")
-          for lag in lags],
-        latest_count(published < first)["cantidad"].alias("settled"), latest_count(F.lit(True))["cantidad"].alias("final"))
+    seen = {f"after_{lag}": published < F.date_add("fecha", lag + delay_days).cast("timestamp_ntz") for lag in lags}
+    seen |= {"settled": published < first, "final": F.lit(True)}
+    revisions, key = dated_revisions(raw, ["provincia", "linea"])
     names = raw.select("provincia")
-    counts = with_folds(counts, {"province": "provincia"}, names=names).where("province IS NOT NULL")
+    revisions = with_folds(revisions, {"province": "provincia"}, names=names).where("province IS NOT NULL")
+    # One shuffle by line serves both groupings: what they hand on is larger than the rows they start from.
+    latest = revisions.repartition("province", "linea").groupBy("province", *key).agg(*[F.max(F.when(when, F.col("revision"))).alias(c) for c, when in seen.items()])
+    counts = latest.select("province", "linea", "fecha", *[latest_number(c).alias(c) for c in seen])
     # A count takes part in the estimate of its own day and of the same weekday in the next weeks.
     uses = F.array(*[F.struct(F.date_add("fecha", lag).alias("fecha"), F.lit(lag).alias("lag"), F.col(f"after_{lag}").alias("trips"),
                               *[F.when(F.lit(lag == 0), F.col(c)).alias(c) for c in ("settled", "final")]) for lag in lags])
@@ -58,8 +59,8 @@ def arrival_panel(raw: DataFrame, start: dt.date, end: dt.date, delay_days: int)
         F.sum(F.when(awaited, F.col("usual"))).alias("awaited"), F.sum(F.when(~awaited, F.col("usual"))).alias("expected"))
 
     arrivals = with_folds(raw.groupBy("provincia").agg(F.min("published_at").alias("first")), {"province": "provincia"}, names=names)
-    seen = arrivals.where("province IS NOT NULL").groupBy("province").agg(F.min("first").alias("first"))
-    wanted = seen.select("province", "first", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("fecha")).where(
+    arrived = arrivals.where("province IS NOT NULL").groupBy("province").agg(F.min("first").alias("first"))
+    wanted = arrived.select("province", "first", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("fecha")).where(
         F.col("first") < F.date_add("fecha", delay_days).cast("timestamp_ntz")).select("province", "fecha", F.lit(True).alias("wanted"))
     panel = totals.join(wanted, ["province", "fecha"], "full")
     numbers = ["published", "week_before", "settled", "final", "awaited", "expected"]

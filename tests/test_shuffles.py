@@ -42,6 +42,11 @@ def test_one_shuffle_serves_the_value_history(spark):
     assert formatted_plan(value_history(_usage(spark))).count(") Exchange\n") == 1
 
 
+def test_nowcast_groups_counts_without_sorting(spark):
+    panel = arrival_panel(_usage(spark), dt.date(2024, 1, 1), dt.date(2024, 1, 9), 3)
+    assert "SortAggregate" not in formatted_plan(panel)
+
+
 def test_rows_of_one_file_are_spread_before_they_meet_every_place(spark):
     usage = spark.range(1000).select(F.lit("2024-01-15").cast("date").alias("fecha"), F.lit("P").alias("provincia"),
                                      F.col("id").cast("string").alias("municipio")).coalesce(1)
