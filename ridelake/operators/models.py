@@ -11,7 +11,7 @@ import datetime as dt
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.operators.analytics import holiday_days
@@ -37,18 +37,16 @@ def line_day_features(cur: DataFrame, weather: DataFrame, holidays: DataFrame,
         "dow", F.dayofweek("fecha"))
 
 
-def weekday_baseline(days: DataFrame, train_end: dt.date) -> DataFrame:
-    """Baseline per (linea, dow): the line's mean over training days with the
-    same weekday, else its mean over all training days."""
-    train = days.where(F.col("fecha") < F.lit(train_end))
-    by_dow = train.groupBy("linea", "dow").agg(F.avg("y").alias("__bd"))
-    by_line = train.groupBy("linea").agg(F.avg("y").alias("__bl"))
-    return by_dow, by_line
-
-
 def with_baseline(days: DataFrame, train_end: dt.date) -> DataFrame:
-    by_dow, by_line = weekday_baseline(days, train_end)
-    out = days.join(by_dow, ["linea", "dow"], "left").join(by_line, "linea", "left")
+    """Add ``baseline``: the line's mean over training days with the same weekday, else its mean over
+    all training days, else 0.
+
+    Both means are windows over a line's days, so ``days`` is computed and shuffled once.
+    """
+    # Days without a line have no baseline.
+    known = F.when((F.col("fecha") < F.lit(train_end)) & F.col("linea").isNotNull(), F.col("y"))
+    by_line, by_dow = Window.partitionBy("linea"), Window.partitionBy("linea", "dow")
+    out = days.withColumn("__bl", F.avg(known).over(by_line)).withColumn("__bd", F.avg(known).over(by_dow))
     return out.withColumn("baseline", F.coalesce("__bd", "__bl", F.lit(0.0))).drop("__bd", "__bl")
 
 

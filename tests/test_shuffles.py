@@ -42,6 +42,14 @@ def test_one_shuffle_serves_the_value_history(spark):
     assert formatted_plan(value_history(_usage(spark))).count(") Exchange\n") == 1
 
 
+def test_one_shuffle_serves_the_baseline(spark):
+    days = spark.createDataFrame([("A", dt.date(2024, 1, 1), 2, 4), ("A", dt.date(2024, 1, 2), 3, 8), ("A", dt.date(2024, 2, 6), 4, 9),
+                                  ("B", dt.date(2024, 2, 6), 3, 1)], "linea string, fecha date, dow int, y long")
+    based = models.with_baseline(days, dt.date(2024, 2, 1))
+    assert formatted_plan(based).count(") Exchange\n") == 1
+    assert sorted((r.linea, r.fecha.day, r.baseline) for r in based.collect()) == [("A", 1, 4.0), ("A", 2, 8.0), ("A", 6, 6.0), ("B", 6, 0.0)]
+
+
 def test_nowcast_groups_counts_without_sorting(spark):
     panel = arrival_panel(_usage(spark), dt.date(2024, 1, 1), dt.date(2024, 1, 9), 3)
     assert "SortAggregate" not in formatted_plan(panel)
