@@ -9,6 +9,9 @@ Both tables are Parquet partitioned by ``fecha``.  A merge runs in three steps:
    marked as applied;
 3. the releases are appended to the ledger.
 
+New rows are shuffled once, into ranges of the usage key.  Stored rows that no new row
+revises are copied from file to file, so a late revision does not move its whole day.
+
 A stop during step 2 can leave a partition half replaced, so every merge first
 applies a staging folder that is complete but not marked.  Merging keeps, per
 key, the latest revision of the new rows and the current table: applying a
@@ -20,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake import sql_reference as sql
@@ -39,6 +42,11 @@ APPLIED = "_APPLIED"
 # Consecutive releases merged together, whatever the backlog.
 RELEASES_PER_BATCH = 150
 PAYLOAD = ["cantidad", "dato_preliminar", "published_at"]
+# Key hashes of revisions, 8 bytes each, that every task may get.
+REVISIONS_MAX = 10_000_000
+# Day partitions that a task writes side by side; beyond them it has to sort its rows.
+OPEN_DAYS = 64
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -46,11 +54,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _by_day(df: DataFrame) -> DataFrame:
-    """Group rows by day before a day-partitioned write, so each day partition
-    gets a few files rather than one per task; AQE's rebalance splits a day
-    that is too large for one task and packs small ones together."""
-    return df.hint("rebalance", "fecha")
+def write_days(df: DataFrame, path: str, replace: bool = True) -> None:
+    """Write day partitions without shuffling or sorting, replacing those of the same days or as a new table.
+
+    The rows of a day should lie together in few tasks, since each of them writes a file.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, OPEN_DAYS)
+    try:
+        writer = df.write.option("compression", "zstd").partitionBy("fecha")
+        (writer.mode("overwrite").option("partitionOverwriteMode", "dynamic") if replace else writer).parquet(path)
+    finally:
+        conf.set(name, before)
+
+
+def _on_days(days: list) -> Column:
+    dates = [d for d in days if d is not None]
+    cond = F.col("fecha").isin(dates) if dates else F.lit(False)
+    return cond | F.col("fecha").isNull() if len(dates) < len(days) else cond
 
 
 class ReleaseMerger:
@@ -81,12 +103,13 @@ class ReleaseMerger:
     def _read_days(self, path: str, days: list) -> DataFrame | None:
         if not _exists(self.spark, path):
             return None
-        df = self.spark.read.parquet(path)
-        dates = [d for d in days if d is not None]
-        cond = F.col("fecha").isin(dates) if dates else F.lit(False)
-        if any(d is None for d in days):
-            cond = cond | F.col("fecha").isNull()
-        return df.where(cond)
+        return self.spark.read.parquet(path).where(_on_days(days))
+
+    def _stored(self, days: list) -> list:
+        """Those of ``days`` that the current table has a partition of."""
+        fs, folder = _fs(self.spark, self.current)
+        names = {s.getPath().getName() for s in fs.listStatus(folder)} if fs.exists(folder) else set()
+        return [d for d in days if f"fecha={NO_DAY if d is None else d.isoformat()}" in names]
 
     def merge_batch(self, raw: DataFrame, files: list[str]) -> list:
         """Merge the releases ``files`` of ``raw``; returns the touched days.
@@ -105,18 +128,31 @@ class ReleaseMerger:
         """Merge raw usage ``rows`` into the current table and refresh the
         enriched table's touched days; returns those days."""
         self._finish_interrupted()
-        touched = [r.fecha for r in rows.select(parse_day("dia_transporte").alias("fecha")).distinct().collect()]
-        if not touched:
+        sizes = {r.fecha: r["count"] for r in rows.groupBy(parse_day("dia_transporte").alias("fecha")).count().collect()}
+        if not sizes:
             return []
-        new = rows.select(*USAGE_KEY, *PAYLOAD)
-        old = self._read_days(self.current, touched)
-        if old is not None:
-            new = new.unionByName(old.select(*USAGE_KEY, *PAYLOAD))
-        merged = latest_per_key(new, PAYLOAD).withColumn("fecha", parse_day("dia_transporte"))
         stage = f"{self.staging}/merge-{uuid.uuid4().hex[:16]}"
-        _by_day(merged.select(*CURRENT_COLUMNS)).write.partitionBy("fecha").parquet(stage)
+        write_days(self._merged(rows, sizes), stage, replace=False)
         self._apply(stage)
-        return touched
+        return list(sizes)
+
+    def _merged(self, rows: DataFrame, sizes: dict) -> DataFrame:
+        """All rows of the days in ``sizes`` (new rows by day) after merging the raw ``rows``."""
+        new = rows.select(*USAGE_KEY, *PAYLOAD)
+        stored, kept = self._stored(list(sizes)), None
+        if stored:
+            old = self._read_days(self.current, stored).select(*USAGE_KEY, *PAYLOAD)
+            if sum(sizes[d] for d in stored) <= REVISIONS_MAX:
+                # Equal hashes of different keys only let more rows through to the merge.
+                key = F.xxhash64(*USAGE_KEY)
+                revised = F.broadcast(new.withColumn("fecha", parse_day("dia_transporte")).where(_on_days(stored))
+                                      .select(key.alias("__revised")))
+                kept = old.join(revised, key == F.col("__revised"), "left_anti")
+                old = old.join(revised, key == F.col("__revised"), "left_semi")
+            new = new.unionByName(old)
+        merged = latest_per_key(new.repartitionByRange(*USAGE_KEY), PAYLOAD)
+        merged = merged if kept is None else merged.unionByName(kept)
+        return merged.withColumn("fecha", parse_day("dia_transporte")).select(*CURRENT_COLUMNS)
 
     def _finish_interrupted(self) -> None:
         """Apply what an earlier run staged in full but did not finish applying."""
@@ -129,14 +165,11 @@ class ReleaseMerger:
     def _apply(self, stage: str) -> None:
         """Replace the staged days in the current and the enriched table."""
         staged = self.spark.read.parquet(stage)
-        (_by_day(staged.select(*CURRENT_COLUMNS)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("fecha").parquet(self.current))
+        write_days(staged.select(*CURRENT_COLUMNS), self.current)
         if self.weather_dim is not None:
             usage = staged.select("fecha", F.col("nombre_empresa").alias("empresa"), "linea", "tipo_transporte",
                                   "provincia", "municipio", "cantidad")
-            out = enrich(usage, None, self.holidays, prepared=self.weather_dim)
-            (_by_day(out).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("fecha").parquet(self.enriched))
+            write_days(enrich(usage, None, self.holidays, prepared=self.weather_dim), self.enriched)
         _create_marker(self.spark, f"{stage}/{APPLIED}", "")
 
     def _record(self, files: list[str]) -> None:

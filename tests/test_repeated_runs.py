@@ -16,6 +16,7 @@ from ridelake.plans.incremental import APPLIED, ReleaseMerger
 from ridelake.sources.files import MARKER, land_once, read_json_array, write_json_array
 from ridelake.sources.tables import read_table
 from ridelake.sources.weather_fetch import resume_fetch
+from tests.oracle import formatted_plan
 
 
 def _release(spark, name, month, rows):
@@ -51,6 +52,16 @@ def test_a_merge_stopped_while_applying_is_finished_by_the_next(spark):
     assert _trips(merger) == {"L1": 99, "L3": 7}
 
 
+def test_a_late_revision_leaves_other_stored_rows_where_they_are(spark):
+    merger = ReleaseMerger(spark, tempfile.mkdtemp(prefix="merge-"))
+    merger.merge_rows(_release(spark, "a", 2, [("L1", 10), ("L3", 7)]))
+    late = _release(spark, "b", 3, [("L1", 99)])
+    merged = merger._merged(late, {dt.date(2024, 1, 2): 1})
+    plan = formatted_plan(merged)
+    assert "rangepartitioning" in plan and "hashpartitioning" not in plan and "LeftAnti" in plan
+    assert {r.linea: r.cantidad for r in merged.collect()} == {"L1": 99, "L3": 7}
+
+
 def test_final_value_beats_one_without_a_flag(spark):
     rows = spark.createDataFrame([("k", 10, "SI"), ("k", 50, None), ("f", 10, "NO"), ("f", 50, None)],
                                  "k string, cantidad long, dato_preliminar string").withColumn(
