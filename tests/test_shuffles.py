@@ -12,6 +12,7 @@ from ridelake.operators.clean import current_usage, value_history
 from ridelake.operators.nowcast import arrival_panel
 from ridelake.plans.single_day import date_only_join
 from ridelake.sources.files import ROWS_PER_FILE, read_csv, write_csv
+from ridelake.streaming.usage import line_totals
 from tests.oracle import formatted_plan
 
 
@@ -42,6 +43,12 @@ def test_one_shuffle_serves_the_value_history(spark):
     assert formatted_plan(value_history(_usage(spark))).count(") Exchange\n") == 1
 
 
+def test_one_shuffle_serves_the_daily_totals(spark):
+    totals = line_totals(current_usage(_usage(spark), ["linea"]).localCheckpoint())
+    assert formatted_plan(totals).count(") Exchange\n") == 1
+    assert {r.linea: (r.trips, r.rows) for r in totals.collect()}["D"] == (3, 2)
+
+
 def test_one_shuffle_serves_the_baseline(spark):
     days = spark.createDataFrame([("A", dt.date(2024, 1, 1), 2, 4), ("A", dt.date(2024, 1, 2), 3, 8), ("A", dt.date(2024, 2, 6), 4, 9),
                                   ("B", dt.date(2024, 2, 6), 3, 1)], "linea string, fecha date, dow int, y long")
