@@ -22,15 +22,17 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake import sql_reference as sql
-from ridelake.config import work_dir
+from ridelake.config import BROADCAST_MAX_ROWS, work_dir
 from ridelake.functions.dates import parse_day
 from ridelake.operators.clean import latest_per_key
-from ridelake.operators.joins import ENRICHED_COLUMNS, enrich, prepare_weather
+from ridelake.operators.joins import ENRICHED_COLUMNS, enrich, weather_by_key
+from ridelake.operators.sizing import bounded_broadcast, released
 from ridelake.operators.weather import decode_weather
 from ridelake.schemas import USAGE_KEY
 from ridelake.sources.files import _complete, _create_marker, _fs
@@ -86,7 +88,7 @@ class ReleaseMerger:
         self.ledger = f"{root}/ledger"
         self.staging = f"{root}/staging"
         self.holidays = holidays
-        self.weather_dim = prepare_weather(weather) if weather is not None else None
+        self.weather = weather_by_key(weather).persist() if weather is not None else None
 
     def merged_releases(self) -> set[str]:
         if not _exists(self.spark, self.ledger):
@@ -166,12 +168,24 @@ class ReleaseMerger:
         """Replace the staged days in the current and the enriched table."""
         staged = self.spark.read.parquet(stage)
         write_days(staged.select(*CURRENT_COLUMNS), self.current)
-        if self.weather_dim is not None:
+        if self.weather is not None:
             usage = staged.select("fecha", F.col("nombre_empresa").alias("empresa"), "linea", "tipo_transporte",
                                   "provincia", "municipio", "cantidad")
-            write_days(enrich(usage, None, self.holidays, prepared=self.weather_dim), self.enriched)
+            for days in self._day_groups([r.fecha for r in staged.select("fecha").distinct().collect()]):
+                with released():
+                    weather = bounded_broadcast(self.weather.where(F.col("__wfecha").isin([d for d in days if d])))
+                    write_days(enrich(usage.where(_on_days(days)), None, self.holidays, prepared=weather), self.enriched)
         _create_marker(self.spark, f"{stage}/{APPLIED}", "")
 
+    def _day_groups(self, days: list) -> list[list]:
+        """``days`` in groups whose weather is small enough for every task, so usage is not shuffled to meet it."""
+        rows = {r["__wfecha"]: r["count"] for r in self.weather.groupBy("__wfecha").count().collect()}
+        groups: dict[int, list] = {}
+        days = sorted(days, key=str)
+        for day, total in zip(days, accumulate(rows.get(d, 0) for d in days), strict=True):
+            groups.setdefault(total // (BROADCAST_MAX_ROWS // 2), []).append(day)
+        return list(groups.values())
+
     def _record(self, files: list[str]) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         ledger = self.spark.createDataFrame([(f, now) for f in files], "source_file string, merged_at timestamp_ntz")

@@ -12,6 +12,7 @@ from ridelake import schemas
 from ridelake.functions.text import fold_sql
 from ridelake.operators.clean import latest_per_key
 from ridelake.operators.sizing import bounded_broadcast, released
+from ridelake.plans import incremental
 from ridelake.plans.incremental import APPLIED, ReleaseMerger
 from ridelake.sources.files import MARKER, land_once, read_json_array, write_json_array
 from ridelake.sources.tables import read_table
@@ -62,6 +63,20 @@ def test_a_late_revision_leaves_other_stored_rows_where_they_are(spark):
     assert {r.linea: r.cantidad for r in merged.collect()} == {"L1": 99, "L3": 7}
 
 
+def test_enriched_days_are_written_in_groups_whose_weather_fits(spark, monkeypatch):
+    monkeypatch.setattr(incremental, "BROADCAST_MAX_ROWS", 2)
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    weather = spark.createDataFrame([("P", "M", f"r{d.day}", d, float(d.day), 0.0, 0.0, 0.0) for d in days],
+                                    "provincia string, municipio string, request_id string, fecha date, tmax double, tmin double, precip double, viento double")
+    usage = _release(spark, "a", 2, [("L1", 10)]).drop("dia_transporte").crossJoin(
+        spark.createDataFrame([(str(d),) for d in days] + [("no day",)], "dia_transporte string"))
+    holidays = spark.createDataFrame([], schemas.HOLIDAYS)
+    merger = ReleaseMerger(spark, tempfile.mkdtemp(prefix="merge-"), weather, holidays)
+    merger.merge_rows(usage)
+    assert len(merger._day_groups([*days, None])) > 1
+    assert {r.fecha: r.tmax for r in merger.enriched_table().collect()} == {None: None, **{d: float(d.day) for d in days}}
+
+
 def test_final_value_beats_one_without_a_flag(spark):
     rows = spark.createDataFrame([("k", 10, "SI"), ("k", 50, None), ("f", 10, "NO"), ("f", 50, None)],
                                  "k string, cantidad long, dato_preliminar string").withColumn(
