@@ -11,7 +11,11 @@ from ridelake.operators.sizing import bounded_broadcast
 from ridelake.schemas import MEASURES
 
 
-def _keyed(df: DataFrame, fold: str, names: DataFrame | None = None) -> DataFrame:
+PLACE_KEY = ["__pk", "__mk"]
+
+
+def with_place_key(df: DataFrame, fold: str = "sql", names: DataFrame | None = None) -> DataFrame:
+    """Add ``PLACE_KEY``, the folded names of the row's place."""
     return with_folds(df, {"__pk": "provincia", "__mk": "municipio"}, fold=fold, names=names)
 
 
@@ -23,7 +27,7 @@ def weather_by_key(weather: DataFrame, fold: str = "sql", with_rows: bool = Fals
     ``with_rows`` adds ``__wrows``, the number of weather rows behind the key,
     from which the literal join's match count follows without a second join.
     """
-    keyed = _keyed(weather, fold).where(
+    keyed = with_place_key(weather, fold).where(
         F.col("fecha").isNotNull() & F.col("__pk").isNotNull() & F.col("__mk").isNotNull()
     )
     best = F.min(F.struct("provincia", "municipio", "request_id", *MEASURES)).alias("w")
@@ -35,7 +39,7 @@ def weather_by_key(weather: DataFrame, fold: str = "sql", with_rows: bool = Fals
 
 
 def weather_all_rows(weather: DataFrame, fold: str = "sql") -> DataFrame:
-    keyed = _keyed(weather, fold).where(
+    keyed = with_place_key(weather, fold).where(
         F.col("fecha").isNotNull() & F.col("__pk").isNotNull() & F.col("__mk").isNotNull()
     )
     return keyed.select(
@@ -59,10 +63,10 @@ def weather_join(usage: DataFrame, weather: DataFrame | None = None, fold: str =
     the literal join, repeating a usage row per matching weather row.  The
     weather side (places x days, growing far slower than usage) is broadcast
     after a size check, so the fact table is never shuffled.  Null days or
-    names match nothing.
+    names match nothing.  Usage that has the place key already is joined by it.
     """
     w = prepared if prepared is not None else prepare_weather(weather, fold, dedupe)
-    u = _keyed(usage, fold)
+    u = usage if set(PLACE_KEY) <= set(usage.columns) else with_place_key(usage, fold)
     cond = (u["fecha"] == w["__wfecha"]) & (u["__pk"] == w["__wpk"]) & (u["__mk"] == w["__wmk"])
     out = u.join(w, cond, how)
     return out.drop("__pk", "__mk", "__wfecha", "__wpk", "__wmk")
@@ -118,6 +122,6 @@ def weather_match_count(usage: DataFrame, weather: DataFrame, fold: str = "sql")
     names: the check that the enrichment matched.  Null measures still count."""
     w = weather_all_rows(weather, fold).groupBy("__wfecha", "__wpk", "__wmk").agg(F.count("*").alias("__c"))
     w = bounded_broadcast(w)
-    u = _keyed(usage.select("fecha", "provincia", "municipio"), fold)
+    u = with_place_key(usage.select("fecha", "provincia", "municipio"), fold)
     cond = (u["fecha"] == w["__wfecha"]) & (u["__pk"] == w["__wpk"]) & (u["__mk"] == w["__wmk"])
     return u.join(w, cond, "inner").agg(F.coalesce(F.sum("__c"), F.lit(0)).cast("bigint").alias("matches"))

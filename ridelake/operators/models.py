@@ -15,20 +15,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.operators.analytics import holiday_days
-from ridelake.operators.joins import weather_join
+from ridelake.operators.clean import current_usage
+from ridelake.operators.joins import PLACE_KEY, weather_join, with_place_key
 from ridelake.operators.names import with_folds
 
 
-def line_day_features(cur: DataFrame, weather: DataFrame, holidays: DataFrame,
-                      names: DataFrame | None = None) -> DataFrame:
-    """One row per (linea, fecha) with y = summed trips (null sums dropped),
+def line_day_features(raw: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
+    """One row per (linea, fecha) of current usage with y = summed trips (null sums dropped),
     the mean weather of its places, transport type, region and holiday flag.
+
+    Usage is shuffled once by day and place, which serves its revisions and the weather, and then by
+    line, one row for each of a line's days and places.  That also serves windows over a line's days.
     """
-    cw = weather_join(cur.select("linea", "tipo_transporte", "provincia", "municipio", "fecha", "cantidad"), weather)
-    cw = with_folds(cw, {"region": "provincia"}, names=names)
-    g = cw.groupBy("linea", "fecha").agg(
-        F.sum("cantidad").alias("y"),
-        F.avg("precip").alias("precip"), F.avg("tmax").alias("tmax"), F.avg("viento").alias("viento"),
+    named = with_place_key(with_folds(raw, {"region": "provincia"}))
+    cur = current_usage(named, ["linea", "tipo_transporte", "region", *PLACE_KEY], together=["fecha", *PLACE_KEY])
+    places = cur.groupBy("linea", "fecha", *PLACE_KEY).agg(
+        F.sum("cantidad").alias("y"), F.count(F.lit(1)).alias("rows"),
+        F.min("tipo_transporte").alias("tipo_transporte"), F.min("region").alias("region"))
+    by_line = weather_join(places, weather).repartition("linea")
+
+    def mean(measure: str) -> F.Column:  # each usage row counts once
+        rows = F.when(F.col(measure).isNotNull(), F.col("rows"))
+        return (F.sum(F.col(measure) * rows) / F.sum(rows)).alias(measure)
+
+    g = by_line.groupBy("linea", "fecha").agg(
+        F.sum("y").alias("y"), mean("precip"), mean("tmax"), mean("viento"),
         F.min("tipo_transporte").alias("tipo_transporte"), F.min("region").alias("region"),
     ).where(F.col("y").isNotNull())
     hd = holiday_days(holidays)

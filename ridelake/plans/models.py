@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ridelake import sql_reference as sql
 from ridelake.config import work_dir
 from ridelake.operators import models as M
-from ridelake.operators.clean import current_usage
 from ridelake.operators.nowcast import arrival_panel, estimate, fit_nowcast
 from ridelake.operators.sizing import released
 from ridelake.operators.weather import decode_weather
@@ -22,9 +21,7 @@ FORECAST_END = dt.date(2025, 1, 1)
 
 def _days(spark: SparkSession, root: str) -> DataFrame:
     src = Inputs(spark, root)
-    raw = src.usage_raw
-    return M.line_day_features(current_usage(raw, ["linea", "tipo_transporte", "provincia", "municipio"]), decode_weather(src.weather_responses), src.holidays,
-                               names=raw.select("provincia"))
+    return M.line_day_features(src.usage_raw, decode_weather(src.weather_responses), src.holidays)
 
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:

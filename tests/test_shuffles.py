@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ridelake import schemas
-from ridelake.operators import models
+from ridelake.operators import joins, models
 from ridelake.operators.clean import current_usage, value_history
 from ridelake.operators.nowcast import arrival_panel
 from ridelake.plans.single_day import date_only_join
@@ -57,6 +57,23 @@ def test_one_shuffle_serves_the_baseline(spark):
     assert sorted((r.linea, r.fecha.day, r.baseline) for r in based.collect()) == [("A", 1, 4.0), ("A", 2, 8.0), ("A", 6, 6.0), ("B", 6, 0.0)]
 
 
+def test_usage_is_shuffled_twice_for_line_days_with_much_weather(spark, monkeypatch):
+    # Made-up rows: a revision, a second company and a place without precipitation.
+    monkeypatch.setattr(joins, "bounded_broadcast", lambda df: df.hint("merge"))  # as if it were too large to broadcast
+    weather = spark.createDataFrame([(1, "P", "M", dt.date(2024, 1, 15), 30.0, 1.0, 2.0, 3.0), (2, "Q", "M", dt.date(2024, 1, 15), 10.0, 1.0, None, 6.0)],
+                                    "request_id long, provincia string, municipio string, fecha date, tmax double, tmin double, precip double, viento double")
+    usage = spark.createDataFrame([(day, company, "L", "BUS", place, "m ", n, "NO", "r.csv", dt.datetime(2024, 2, release)) for day, company, place, n, release in (
+        ("2024-01-15", "X", "P", 1, 1), ("2024-01-15", "X", "P", 5, 2), ("2024-01-15", "Y", "p", 2, 1), ("2024-01-15", "X", "Q", 3, 1))],
+        "dia_transporte string, nombre_empresa string, linea string, tipo_transporte string, provincia string, municipio string, "
+        "cantidad long, dato_preliminar string, source_file string, published_at timestamp_ntz")
+    days = models.with_baseline(models.line_day_features(usage, weather, spark.createDataFrame([], schemas.HOLIDAYS)), dt.date(2024, 2, 1))
+    plan = formatted_plan(days)
+    [day] = days.collect()
+    assert (day.y, day.precip, day.tmax, day.viento, day.region, day.baseline) == (10, 2.0, 70 / 3, 4.0, "p", 10.0)
+    shuffles = [part.split("\n\n")[0] for part in plan.split(") Exchange\n")[1:]]
+    assert sum("revision" in s or "linea" in s for s in shuffles) == 2, shuffles
+
+
 def test_nowcast_groups_counts_without_sorting(spark):
     panel = arrival_panel(_usage(spark), dt.date(2024, 1, 1), dt.date(2024, 1, 9), 3)
     assert "SortAggregate" not in formatted_plan(panel)
